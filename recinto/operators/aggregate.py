@@ -129,4 +129,4 @@ def latest_per_group(df: DataFrame, key: str, ts: str) -> DataFrame:
     """
     base = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
     top = base.groupBy(key).agg(F.max(ts).alias("_max_ts"))
-    return base.join(top, key, "inner").where(F.col(ts) == F.col("_max_ts")).drop("_max_ts")
+    return base.join(top, key, "inner").where(F.col(ts) == F.col("_max_ts")).select(*base.columns)
