@@ -134,8 +134,9 @@ def snapshot_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected landing path of each file in both folder layouts, and whether its path matches."""
     feeds = read_table(spark, tables_dir, "feeds").select("feed_id", F.col("name").alias("source"))
     files = _landed(spark, tables_dir).select("file_id", "feed_id", "fetch_day", "path")
-    # The manifest is a handful of rows per feed publisher; it is broadcast.
-    j = files.join(F.broadcast(feeds), "feed_id", "inner")
+    # The manifest grows with the number of publishers; AQE broadcasts it
+    # when its runtime size is under the threshold.
+    j = files.join(feeds, "feed_id", "inner")
     script = dates.snapshot_path_script("source", "fetch_day")
     dag = dates.snapshot_path_dag("source", "fetch_day")
     return j.select(
