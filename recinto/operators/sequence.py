@@ -3,52 +3,86 @@
 A global ``row_number()`` sends every row to one task, and
 ``monotonically_increasing_id()`` leaves gaps that depend on partitioning.
 Instead rows are cut into buckets of consecutive positions: ``(group keys,
-floor(position / bucket_rows))``. Counting rows per bucket gives a small
-table (about rows / bucket_rows entries plus one per group); a running sum
-over it gives each bucket's offset, and a ``row_number`` inside the bucket
-finishes the id. A hot group - one file holding a third of all rows - is
-spread over many buckets, so no task sees more than ``bucket_rows`` rows.
+floor(position / bucket_rows))``. Per bucket a few statistics are taken
+from the narrow (keys, position) columns only: rows, distinct positions,
+lowest and highest position. A running sum over that small table (about
+rows / bucket_rows entries plus one per group) gives each bucket's offset.
+
+* When every bucket is dense (its positions are exactly lo..hi, once each,
+  as they are for record positions in a file), a row's id is
+  ``offset + position - lo + 1``: the wide rows are never shuffled, the
+  offsets reach them through a join that AQE broadcasts when small.
+* Otherwise a ``row_number`` inside each bucket finishes the id; a hot
+  group - one file holding a third of all rows - is spread over many
+  buckets, so no task sees more than ``bucket_rows`` rows.
+
+The bucket statistics are checkpointed (they are small) so the choice and
+the final plan read the same numbers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_ROWS = 1 << 20
 
 
+def bucket_offsets(df: DataFrame, keys: list[str], position_col: str, bucket_rows: int) -> DataFrame:
+    """(keys, bucket, lo, dense, offset) per bucket, from the key and position columns only."""
+    bucket = F.floor(F.col(position_col) / F.lit(bucket_rows)).alias("_seq_bucket")
+    narrow = df.select(*[F.col(k) for k in keys], F.col(position_col).alias("_seq_pos"), bucket)
+    per_pos = narrow.groupBy(*keys, "_seq_bucket", "_seq_pos").agg(F.count(F.lit(1)).alias("_seq_c"))
+    units = per_pos.groupBy(*keys, "_seq_bucket").agg(
+        F.sum("_seq_c").alias("_seq_n"),
+        F.count(F.lit(1)).alias("_seq_d"),
+        F.min("_seq_pos").alias("_seq_lo"),
+        F.max("_seq_pos").alias("_seq_hi"),
+    )
+    dense = (F.col("_seq_n") == F.col("_seq_d")) & (F.col("_seq_hi") - F.col("_seq_lo") + 1 == F.col("_seq_n"))
+    # One row per bucket: small, so the running sum over it can run in one task.
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_seq_bucket").asc_nulls_first()]
+    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return units.select(
+        *keys,
+        "_seq_bucket",
+        "_seq_lo",
+        F.coalesce(dense, F.lit(False)).alias("_seq_dense"),
+        F.coalesce(F.sum("_seq_n").over(before), F.lit(0)).alias("_seq_offset"),
+    )
+
+
 def with_sequence_id(
     df: DataFrame,
     group_cols: Sequence[str],
     position_col: str,
     id_col: str = "id",
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
-    start: int | F.Column = 1,
+    start: int | Column = 1,
 ) -> DataFrame:
     """Add ``id_col`` = start, start+1, ... in the order (group_cols..., position_col).
 
     ``position_col`` must be numeric. Rows equal in every ordering column get
     consecutive ids in an arbitrary order, which only matters if they differ
-    elsewhere. ``start`` may be a Column holding one value (for appends).
+    elsewhere. ``start`` may be a Column holding one value.
     """
     keys = list(group_cols)
-    bucket = "_seq_bucket"
-    keyed = df.withColumn(bucket, F.floor(F.col(position_col) / F.lit(bucket_rows)))
-    # One row per bucket: small, so the running sum over it can run in one task.
-    counts = keyed.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_seq_n"))
-    before = Window.orderBy(*[F.col(k).asc_nulls_first() for k in keys], F.col(bucket).asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
+    offsets = bucket_offsets(df, keys, position_col, bucket_rows).checkpoint(eager=True)
+    all_dense = offsets.where(~F.col("_seq_dense")).limit(1).count() == 0
+    keyed = df.withColumn("_seq_bucket", F.floor(F.col(position_col) / F.lit(bucket_rows)))
+    # Fresh names on the offsets side: the checkpoint keeps the column ids of ``df``.
+    right = offsets.select(
+        *[F.col(k).alias(f"_seq_k{i}") for i, k in enumerate([*keys, "_seq_bucket"])], "_seq_offset", "_seq_lo"
+    )
+    cond = [keyed[k].eqNullSafe(right[f"_seq_k{i}"]) for i, k in enumerate([*keys, "_seq_bucket"])]
+    joined = keyed.join(right, cond, "inner").select(keyed["*"], right["_seq_offset"], right["_seq_lo"])
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if all_dense:
+        within = F.col(position_col) - F.col("_seq_lo") + 1
+    else:
+        within = F.row_number().over(Window.partitionBy(*keys, "_seq_bucket").orderBy(F.col(position_col).asc_nulls_first()))
+    return joined.withColumn(id_col, (start_col - 1 + F.col("_seq_offset") + within).cast("bigint")).drop(
+        "_seq_bucket", "_seq_offset", "_seq_lo"
     )
-    offsets = counts.select(*keys, bucket, F.coalesce(F.sum("_seq_n").over(before), F.lit(0)).alias("_seq_offset"))
-    # Equi-join on the bucket key (null-safe, so NULL keys keep their ids);
-    # AQE broadcasts the offsets when their runtime size allows it.
-    cond = [keyed[k].eqNullSafe(offsets[k]) for k in [*keys, bucket]]
-    joined = keyed.join(offsets, cond, "inner").select(keyed["*"], offsets["_seq_offset"])
-    within = Window.partitionBy(*keys, bucket).orderBy(F.col(position_col).asc_nulls_first())
-    start_col = start if isinstance(start, F.Column) else F.lit(start)
-    return joined.withColumn(
-        id_col, (start_col - 1 + F.col("_seq_offset") + F.row_number().over(within)).cast("bigint")
-    ).drop(bucket, "_seq_offset")
