@@ -74,15 +74,17 @@ def with_sequence_id(
     keyed = df.withColumn("_seq_bucket", F.floor(F.col(position_col) / F.lit(bucket_rows)))
     # Fresh names on the offsets side: the checkpoint keeps the column ids of ``df``.
     right = offsets.select(
-        *[F.col(k).alias(f"_seq_k{i}") for i, k in enumerate([*keys, "_seq_bucket"])], "_seq_offset", "_seq_lo"
+        *[F.col(k).alias(f"_seq_k{i}") for i, k in enumerate([*keys, "_seq_bucket"])],
+        F.col("_seq_offset").alias("_seq_off"),
+        F.col("_seq_lo").alias("_seq_low"),
     )
     cond = [keyed[k].eqNullSafe(right[f"_seq_k{i}"]) for i, k in enumerate([*keys, "_seq_bucket"])]
-    joined = keyed.join(right, cond, "inner").select(keyed["*"], right["_seq_offset"], right["_seq_lo"])
+    joined = keyed.join(right, cond, "inner").select(keyed["*"], right["_seq_off"], right["_seq_low"])
     start_col = start if isinstance(start, Column) else F.lit(start)
     if all_dense:
-        within = F.col(position_col) - F.col("_seq_lo") + 1
+        within = F.col(position_col) - F.col("_seq_low") + 1
     else:
         within = F.row_number().over(Window.partitionBy(*keys, "_seq_bucket").orderBy(F.col(position_col).asc_nulls_first()))
-    return joined.withColumn(id_col, (start_col - 1 + F.col("_seq_offset") + within).cast("bigint")).drop(
-        "_seq_bucket", "_seq_offset", "_seq_lo"
+    return joined.withColumn(id_col, (start_col - 1 + F.col("_seq_off") + within).cast("bigint")).drop(
+        "_seq_bucket", "_seq_off", "_seq_low"
     )

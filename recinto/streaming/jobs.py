@@ -39,12 +39,22 @@ BATCH_ID_SHIFT = 1 << 40
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files named ``<name>.parquet`` (or below a ``<name>`` folder) in ``folder``."""
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A streaming read of table ``name`` in ``folder``.
+
+    The table is either a folder ``<name>.parquet/`` that receives new files
+    over time, or a single file of that name (read through a name filter on
+    ``folder``).
+    """
+    path = table_path(folder, name)
+    batch = spark.read.parquet(path)
+    files = batch.inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1])
+    reader = spark.readStream.schema(batch.schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    if single:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(query_builder, checkpoint: str) -> None:

@@ -40,3 +40,10 @@ def spark():
 def scratch():
     """A new scratch folder for one test."""
     return tempfile.mkdtemp(prefix="recinto-test-")
+
+
+def write_tables(spark, folder: str, tables: dict) -> str:
+    """Write built DataFrames as ``<name>.parquet`` tables in ``folder``; returns the folder."""
+    for name, df in tables.items():
+        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
