@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from recinto.functions.dates import DEFAULT_LANDING_ROOT, path_source
 from recinto.functions.text import DECIMAL_PATTERN
+from recinto.operators.conform import SPECS
 from recinto.session import work_dir
 from recinto.sources import landing
 from recinto.sources.payloads import RECORD_COLUMNS, header_drift, parse_payload_rows
@@ -103,3 +104,20 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pending CSV header against its kind's header: missing and extra names, case-only flag."""
     return header_drift(pending_payloads(spark, tables_dir))
+
+
+def _canon_list(kind: str) -> str:
+    return "[" + ", ".join(f"'{c}'" for c in SPECS[kind].header) + "]"
+
+
+_HEADER_SQL = "regexp_replace(regexp_replace(split_part(decode(p.content), chr(10), 1), chr(13) || '$', ''), '^' || chr(65279), '')"
+
+SCHEMA_DRIFT_SQL = f"""WITH h AS (SELECT p.file_id, l.kind, string_split({_HEADER_SQL}, ',') AS header,
+    CASE l.kind WHEN 'museos' THEN {_canon_list('museos')} WHEN 'cines' THEN {_canon_list('cines')}
+      ELSE {_canon_list('bibliotecas')} END AS canon
+  FROM payloads p JOIN landed_files l ON p.file_id = l.file_id WHERE l.http_status = 200 AND octet_length(p.content) > 0),
+d AS (SELECT file_id, kind, list_filter(canon, lambda x: NOT list_contains(header, x)) AS missing,
+    list_filter(header, lambda x: NOT list_contains(canon, x)) AS extra FROM h)
+SELECT file_id, kind, array_to_string(missing, ',') AS missing, array_to_string(extra, ',') AS extra,
+  list_sort(list_distinct(list_transform(missing, lambda x: lower(x)))) = list_sort(list_distinct(list_transform(extra, lambda x: lower(x)))) AS case_only
+FROM d"""

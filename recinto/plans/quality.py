@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recinto.functions.text import comparable_text, int_code, mail_is_valid, null_if_missing
+from recinto.functions.text import comparable_text, int_code, mail_is_valid, null_if_missing, strip_chars
 from recinto.operators.conform import SPECS, number_venues, source_column, venue_rows
 from recinto.operators.constraints import count_violations
 from recinto.plans.sql_parts import VENUE_ROWS_SQL, int_sql, nt
@@ -246,3 +246,12 @@ APPROX_DISTINCT_VENUES_EXACT_SQL = f"""SELECT provincia, count(DISTINCT (kind, n
   UNION ALL SELECT 'bibliotecas', {_key_sql(nt('nombre'))}, trim({nt('cod_localidad')}), {nt('provincia')} FROM bibliotecas_rows) x
 WHERE name_key IS NOT NULL AND provincia IS NOT NULL GROUP BY provincia"""
 
+
+
+def stripped_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Province names of the code list with every apostrophe and parenthesis removed."""
+    loc = read_table(spark, tables_dir, "localidades")
+    return loc.select("cod_localidad", "provincia", strip_chars("provincia").alias("stripped"))
+
+
+STRIP_CHARS_SQL = "SELECT cod_localidad, provincia, translate(provincia, chr(39) || '()', '') AS stripped FROM localidades"

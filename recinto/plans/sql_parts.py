@@ -78,3 +78,24 @@ CANONICAL_SQL = (
     "cod_localidad, id_provincia, id_departamento, categoria, provincia, localidad, nombre, "
     "domicilio, cp, telefono, mail, web"
 )
+
+
+def bad_code_sql(code: str) -> str:
+    """A code present in the source that does not conform to INT."""
+    return f"({nt(code)} IS NOT NULL AND {int_sql(code)} IS NULL)"
+
+
+def _bad(codes: tuple[str, str, str]) -> str:
+    return ", " + " OR ".join(bad_code_sql(c) for c in codes) + " AS bad"
+
+
+# Venue rows with a flag for codes that did not conform.
+VENUE_ROWS_SQL_WITH_BAD = f"""{museos_sql(_bad(('Cod_Loc', 'IdProvincia', 'IdDepartamento')))}
+UNION ALL
+{cines_sql(_bad(('cod_localidad', 'id_provincia', 'id_departamento')))}
+UNION ALL
+{bibliotecas_sql(_bad(('cod_localidad', 'id_provincia', 'id_departamento')))}"""
+
+_TEXTS = ("categoria", "provincia", "localidad", "nombre", "domicilio", "cp", "telefono", "mail", "web")
+# Any text column over 200 characters once trailing spaces are dropped.
+TOO_LONG_SQL = "(" + " OR ".join(f"coalesce(length(rtrim({c})) > 200, false)" for c in _TEXTS) + ")"
