@@ -7,7 +7,7 @@ each node takes the smallest label of its keys. A shortcut step then gives
 each node the label of its label's node, which roughly halves the
 remaining distance per round. Labels only decrease, and the loop stops
 when a round changes none; at that point every component carries its
-smallest node. Each round is checkpointed to the shared checkpoint folder,
+smallest node. Each round is written to the shared checkpoint folder,
 so the lineage stays one round deep and a lost executor costs one round.
 """
 
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recinto.session import stage
+
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key", max_rounds: int | None = None) -> DataFrame:
     """(node, key) edges -> (node, label): label is the smallest node of the component.
@@ -24,8 +26,8 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     node of ``edges`` gets a row. ``max_rounds`` only guards against a bug:
     exceeding it raises instead of returning a partial answer.
     """
-    e = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint(eager=True)
-    labels = e.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    e = stage(edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct(), "components-edges")
+    labels = stage(e.select("node").distinct().withColumn("label", F.col("node")), "components-labels")
     rounds = 0
     while True:
         rounds += 1
@@ -36,7 +38,7 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
         shortcut = stepped.join(hop, stepped["label"] == hop["target"], "left").select(
             "node", F.least(F.col("label"), F.col("target_label")).alias("label")
         )
-        new_labels = shortcut.checkpoint(eager=True)
+        new_labels = stage(shortcut, "components-labels")
         changed = (
             new_labels.alias("n")
             .join(labels.alias("o"), "node")

@@ -16,7 +16,7 @@ rows / bucket_rows entries plus one per group) gives each bucket's offset.
   group - one file holding a third of all rows - is spread over many
   buckets, so no task sees more than ``bucket_rows`` rows.
 
-The bucket statistics are checkpointed (they are small) so the choice and
+The bucket statistics are staged once (they are small) so the choice and
 the final plan read the same numbers.
 """
 
@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recinto.session import stage
+
 DEFAULT_BUCKET_ROWS = 1 << 20
 
 
@@ -69,10 +71,10 @@ def with_sequence_id(
     elsewhere. ``start`` may be a Column holding one value.
     """
     keys = list(group_cols)
-    offsets = bucket_offsets(df, keys, position_col, bucket_rows).checkpoint(eager=True)
+    offsets = stage(bucket_offsets(df, keys, position_col, bucket_rows), "sequence-offsets")
     all_dense = offsets.where(~F.col("_seq_dense")).limit(1).count() == 0
     keyed = df.withColumn("_seq_bucket", F.floor(F.col(position_col) / F.lit(bucket_rows)))
-    # Fresh names on the offsets side: the checkpoint keeps the column ids of ``df``.
+    # Fresh names on the offsets side keep the join keys apart from those of ``df``.
     right = offsets.select(
         *[F.col(k).alias(f"_seq_k{i}") for i, k in enumerate([*keys, "_seq_bucket"])],
         F.col("_seq_offset").alias("_seq_off"),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from recinto.functions.text import comparable_text, null_if_missing
 from recinto.sources.tables import KINDS, read_records
+from recinto.session import stage
 
 DEFAULT_MIN_SHARE = 0.005
 FEATURE_BITS = 18
@@ -82,7 +83,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def category_classifier(spark: SparkSession, tables_dir: str, min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
     """Predicted canonical category for each record whose category is missing or not canonical."""
-    rows = labelled_records(spark, tables_dir).checkpoint(eager=True)
+    rows = stage(labelled_records(spark, tables_dir), "classifier-rows")
     canonical = canonical_categories(rows, min_share)
     model = train(rows, canonical)
     odd = rows.where(F.col("category_key").isNull() | ~F.col("category_key").isin(*canonical))

@@ -18,6 +18,7 @@ from recinto.functions.text import comparable_text, null_if_missing
 from recinto.operators.components import connected_components
 from recinto.operators.conform import SPECS, canonical_text, source_column
 from recinto.operators.joins import join_null_safe
+from recinto.session import stage
 from recinto.sources.tables import KINDS, read_records
 
 SIGNATURE = ["mail_key", "phone_key", "place_name", "place_cod"]
@@ -49,7 +50,7 @@ def link_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_entities(keys: DataFrame) -> DataFrame:
     """Records with link keys -> (kind, file_id, src_row, entity_id)."""
-    keys = keys.checkpoint(eager=True)
+    keys = stage(keys, "entity-keys")
     linked = keys.where(F.col("mail_key").isNotNull() | F.col("phone_key").isNotNull() | F.col("place_name").isNotNull())
     sigs = linked.groupBy(*SIGNATURE).agg(F.min("rid").alias("sig"))
     edges = (

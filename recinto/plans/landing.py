@@ -1,7 +1,7 @@
 """Landing jobs: fetch feeds, land payloads, and parse pending CSV payloads into records.
 
-Jobs with side effects run their effect once (an eager ``checkpoint`` in
-the shared checkpoint folder) and return the materialised result, so
+Jobs with side effects run their effect once (their result is staged as
+Parquet in the shared checkpoint folder) and return that result, so
 calling an action on the result twice does not repeat the downloads or
 writes.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from recinto.functions.dates import DEFAULT_LANDING_ROOT, path_source
 from recinto.functions.text import DECIMAL_PATTERN
 from recinto.operators.conform import SPECS
-from recinto.session import work_dir
+from recinto.session import stage, work_dir
 from recinto.sources import landing
 from recinto.sources.payloads import RECORD_COLUMNS, header_drift, parse_payload_rows
 from recinto.sources.tables import read_table
@@ -23,7 +23,7 @@ from recinto.sources.tables import read_table
 def fetch_sources(spark: SparkSession, tables_dir: str, timeout: float = 10.0, attempts: int = 3, fetch: landing.FetchFn | None = None) -> DataFrame:
     """Download every enabled manifest URL on the executors, with a status per source."""
     feeds = read_table(spark, tables_dir, "feeds").where(F.col("enabled"))
-    return landing.fetch_manifest(feeds, timeout=timeout, attempts=attempts, fetch=fetch).checkpoint(eager=True)
+    return stage(landing.fetch_manifest(feeds, timeout=timeout, attempts=attempts, fetch=fetch), "fetch")
 
 
 def _landed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def land_snapshots(spark: SparkSession, tables_dir: str, landing_root: str | Non
         F.concat(F.lit(root), rel).alias("path"),
         "content",
     )
-    return landing.land_payloads(staged).checkpoint(eager=True)
+    return stage(landing.land_payloads(staged), "landing-receipts")
 
 
 def pending_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def pending_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parsed_payload_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of every pending payload, with its parse status, materialised once."""
-    return parse_payload_rows(pending_payloads(spark, tables_dir)).checkpoint(eager=True)
+    return stage(parse_payload_rows(pending_payloads(spark, tables_dir)), "parsed-payloads")
 
 
 def parse_payloads(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:

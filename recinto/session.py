@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -77,3 +77,16 @@ def local_path(path: str) -> str:
     while p.startswith("//"):
         p = p[1:]
     return p
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, survives the loss of
+    executors, and computes ``df`` only once (a checkpoint without a cached
+    copy computes it a second time to write it).
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, label) + "/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
