@@ -33,19 +33,17 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
         rounds += 1
         key_label = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         via_keys = e.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("nlabel"))
-        stepped = labels.join(via_keys, "node", "left").select("node", F.least("label", "nlabel").alias("label"))
-        hop = stepped.select(F.col("node").alias("target"), F.col("label").alias("target_label"))
-        shortcut = stepped.join(hop, stepped["label"] == hop["target"], "left").select(
-            "node", F.least(F.col("label"), F.col("target_label")).alias("label")
-        )
-        new_labels = stage(shortcut, "components-labels")
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        # The old label rides along, so the round's change count reads the staged copy only.
+        stepped = labels.join(via_keys, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", "nlabel").alias("label")
         )
+        hop = stepped.select(F.col("node").alias("target"), F.col("label").alias("target_label"))
+        compared = stepped.join(hop, stepped["label"] == hop["target"], "left").select(
+            "node", F.least(F.col("label"), F.col("target_label")).alias("label"), "old"
+        ).select("node", "label", (F.col("label") != F.col("old")).alias("changed"))
+        new_labels = stage(compared, "components-labels")
+        changed = new_labels.where(F.col("changed")).limit(1).count()
+        new_labels = new_labels.select("node", "label")
         labels = new_labels
         if changed == 0:
             return labels
