@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recinto.functions.text import key_label, round_half_away, strip_chars
+from recinto.operators.sequence import with_global_position
 
 
 def _not_null(keys: Sequence[str]) -> Column:
@@ -84,12 +85,13 @@ def label_grains(grains: DataFrame, outer: str, inner: str, count: str = "n") ->
 def order_by_grain(grains: DataFrame, outer: str, inner: str, count: str = "n") -> DataFrame:
     """Labelled rows with a 1-based position: totals first, then details, each by raw key.
 
-    The input is an aggregate (one row per distinct key), so one ordered
-    window over it is bounded by the number of distinct keys, not by data.
+    Keys are distinct within a grain, so the order is total; positions come
+    from a distributed sort (see :func:`with_global_position`).
     """
-    w = Window.orderBy(F.col("is_total").desc(), F.col(outer).asc_nulls_first(), F.col(inner).asc_nulls_first())
-    return grains.select(
-        F.row_number().over(w).cast("bigint").alias("position"),
+    order = [F.col("is_total").desc(), F.col(outer).asc_nulls_first(), F.col(inner).asc_nulls_first()]
+    ranked = with_global_position(grains, order, "position")
+    return ranked.select(
+        "position",
         strip_chars(key_label(F.col(outer), F.col(inner))).alias("descripcion"),
         F.col(count).alias("cant_registros"),
     )

@@ -90,3 +90,27 @@ def with_sequence_id(
     return joined.withColumn(id_col, (start_col - 1 + F.col("_seq_off") + within).cast("bigint")).drop(
         "_seq_bucket", "_seq_off", "_seq_low"
     )
+
+
+def with_global_position(df: DataFrame, order: Sequence[Column], id_col: str = "position") -> DataFrame:
+    """Add 1-based positions in a total order, without gathering the rows into one task.
+
+    The rows are range-partitioned and sorted by ``order`` (a distributed
+    sort); each row records its partition and its place inside it, and the
+    sorted copy is staged once. Counting rows per partition gives a table
+    with one row per partition, whose running sum is each partition's
+    offset. The order must be total (distinct keys) for positions to be
+    reproducible.
+    """
+    sorted_rows = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_pos_part"), F.monotonically_increasing_id().alias("_pos_mono")
+    )
+    staged = stage(sorted_rows, "global-position")
+    counts = staged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"), F.min("_pos_mono").alias("_pos_first"))
+    before = Window.orderBy("_pos_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("_pos_part").alias("_pos_p"), "_pos_first", F.coalesce(F.sum("_pos_n").over(before), F.lit(0)).alias("_pos_offset")
+    )
+    joined = staged.join(offsets, staged["_pos_part"] == offsets["_pos_p"], "inner")
+    position = (F.col("_pos_offset") + F.col("_pos_mono") - F.col("_pos_first") + 1).cast("bigint")
+    return joined.withColumn(id_col, position).drop("_pos_part", "_pos_mono", "_pos_p", "_pos_first", "_pos_offset")

@@ -296,3 +296,14 @@ def test_plans_stay_in_the_jvm_and_scan_once(spark):
     summary = cinemas.cinema_summary(spark, d)._jdf.queryExecution().executedPlan().toString()
     assert summary.count("FileScan parquet") == 1
     assert "ReadSchema: struct<provincia:string,pantallas:string,butacas:string,espacio_incaa:string>" in summary.replace("\n", " ") or "pantallas" in summary
+
+
+def test_global_positions_follow_a_distributed_sort(spark):
+    from recinto.operators.sequence import with_global_position
+
+    keys = [(f"k{(i * 7919) % 1000:04d}", i % 3) for i in range(1000)]
+    df = spark.createDataFrame(keys, "a string, b int").repartition(7)
+    out = with_global_position(df, [F.col("b").desc(), F.col("a").asc()], "pos").collect()
+    expected = sorted(keys, key=lambda r: (-r[1], r[0]))
+    assert [(r.a, r.b) for r in sorted(out, key=lambda r: r.pos)] == expected
+    assert sorted(r.pos for r in out) == list(range(1, 1001))
