@@ -60,16 +60,19 @@ def count_by_keys(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFr
 def multi_grain_count(df: DataFrame, outer: str, inner: str, name: str = "n") -> DataFrame:
     """Counts per ``outer`` (inner NULL, is_total) and per (outer, inner), no grand total.
 
-    The fine grain is counted once, with NULL inner keys kept so they reach
-    the totals; the totals are then summed from that small result, and the
-    shared aggregation is reused rather than recomputed.
+    Both grains come from one grouping-sets aggregate over a single scan.
+    NULL inner keys count in their total but form no detail row; the
+    ``grouping`` flag tells a total apart from a detail whose key is NULL.
     """
-    fine = df.where(F.col(outer).isNotNull()).groupBy(outer, inner).agg(F.count(F.lit(1)).alias(name))
-    totals = fine.groupBy(outer).agg(F.sum(name).alias(name)).select(
-        outer, F.lit(None).cast("string").alias(inner), F.lit(True).alias("is_total"), name
+    agg = (
+        df.where(F.col(outer).isNotNull())
+        .groupingSets([[outer], [outer, inner]], outer, inner)
+        .agg(F.count(F.lit(1)).alias(name), F.grouping(inner).alias("_total"))
+    )
+    is_total = F.col("_total") == 1
+    return agg.where(is_total | F.col(inner).isNotNull()).select(
+        outer, F.col(inner), is_total.alias("is_total"), F.col(name)
     )
-    details = fine.where(F.col(inner).isNotNull()).select(outer, inner, F.lit(False).alias("is_total"), name)
-    return totals.unionByName(details)
 
 
 def stack_results(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recinto.functions.text import key_label, null_if_missing
-from recinto.operators.aggregate import align_on_key, count_by_keys, label_grains, multi_grain_count, order_by_grain, stack_results
+from recinto.operators.aggregate import align_on_key, count_by_keys, label_grains, multi_grain_count, order_by_grain
 from recinto.operators.conform import venue_rows
 from recinto.plans.sql_parts import VENUE_ROWS_SQL, nt
 from recinto.sources.tables import read_all_records, read_records
@@ -54,9 +54,10 @@ WHERE categoria IS NOT NULL AND provincia IS NOT NULL GROUP BY categoria, provin
 
 def stacked_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-category counts followed by per-category-province counts, matched by column name."""
-    keys = _venue_keys(spark, tables_dir)
-    stacked = stack_results(count_by_keys(keys, ["categoria"]), count_by_keys(keys, ["categoria", "provincia"]))
-    return stacked.select("categoria", "provincia", "n")
+    # The grouping-sets result already stacks both grains (totals carry a NULL
+    # province), so one scan and one aggregate give the stacked table.
+    grains = multi_grain_count(_venue_keys(spark, tables_dir), "categoria", "provincia")
+    return grains.select("categoria", "provincia", "n")
 
 
 STACK_RESULTS_SQL = f"""SELECT categoria, CAST(NULL AS VARCHAR) AS provincia, count(*) AS n
