@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from recinto.plans import cinemas, classify, files, landing, publish, venues
@@ -205,3 +206,48 @@ def test_classifier_beats_the_majority_class_on_held_out_rows(spark):
     out = classify.category_classifier(spark, d)
     assert out.count() > 0
     assert out.where(F.col("predicted_category").isin(*canonical)).count() == out.count()
+
+
+def _feed_files(spark, scratch, reachable=True):
+    urls = {}
+    for kind, text in (("museos", golden.MUSEOS_CSV), ("cines", golden.CINES_CSV), ("bibliotecas", golden.BIBLIOTECAS_CSV)):
+        path = os.path.join(scratch, f"{kind}-feed.csv")
+        with open(path, "wb") as f:
+            f.write(text.encode())
+        urls[kind] = f"file://{path}"
+    if not reachable:
+        urls["cines"] = f"file://{scratch}/gone.csv"
+    manifest = spark.createDataFrame(
+        [(1, "museos", "museos", urls["museos"], True), (2, "cines", "cines", urls["cines"], True),
+         (3, "bibliotecas", "bibliotecas", urls["bibliotecas"], True), (4, "museos", "museos_legacy", None, False)],
+        "feed_id bigint, kind string, name string, url string, enabled boolean",
+    )
+    return write_tables(spark, os.path.join(scratch, "tables"), {"feeds": manifest})
+
+
+def test_refresh_from_feeds_end_to_end(spark, scratch):
+    from recinto.plans.refresh import refresh_from_feeds
+    from recinto.sources import catalog
+
+    d = _feed_files(spark, scratch)
+    root = os.path.join(scratch, "landing")
+    db = catalog.new_database(spark, "t_feeds")
+    out = refresh_from_feeds(spark, d, landing_root=root, database=db, attempts=1)
+    assert [(r.id, r.nombre, r.telefono, r.mail) for r in out.orderBy("id").collect()] == golden.EXPECTED_VENUES
+    assert [tuple(r) for r in spark.table(f"{db}.cines").orderBy("provincia").collect()] == golden.EXPECTED_CINES
+    with open(os.path.join(root, "cines/Abril-2024/cines-09-04-2024.csv"), "rb") as f:
+        assert f.read() == golden.CINES_CSV.encode()
+    again = refresh_from_feeds(spark, d, landing_root=root, database=db, attempts=1)
+    assert again.count() == 11
+
+
+def test_refresh_from_feeds_publishes_nothing_when_a_feed_fails(spark, scratch):
+    from recinto.plans.refresh import FeedsUnavailable, refresh_from_feeds
+    from recinto.sources import catalog
+
+    d = _feed_files(spark, scratch, reachable=False)
+    db = catalog.new_database(spark, "t_feeds_fail")
+    with pytest.raises(FeedsUnavailable) as err:
+        refresh_from_feeds(spark, d, landing_root=os.path.join(scratch, "landing"), database=db, attempts=1)
+    assert [n for n, _ in err.value.failed] == ["cines"]
+    assert spark.sql(f"SHOW TABLES IN {db}").count() == 0
