@@ -8,8 +8,6 @@ an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -112,7 +110,8 @@ def strip_chars(c: Column | str) -> Column:
 @F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC form of each string; NULL stays NULL."""
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
+    out = s.str.normalize("NFC")
+    return out.where(s.notna(), None)
 
 
 def comparable_text(c: Column | str) -> Column:
