@@ -29,10 +29,8 @@ def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, bytes | bytearray):
         return bytes(v)
     if isinstance(v, dt.datetime):
