@@ -9,7 +9,6 @@ same label stay separate rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recinto.functions.text import key_label, null_if_missing
 from recinto.operators.aggregate import align_on_key, count_by_keys, label_grains, multi_grain_count, order_by_grain
