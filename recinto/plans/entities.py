@@ -18,6 +18,7 @@ from recinto.functions.text import comparable_text, null_if_missing
 from recinto.operators.components import connected_components
 from recinto.operators.conform import SPECS, canonical_text, source_column
 from recinto.operators.joins import join_null_safe
+from recinto.operators.sequence import with_global_position
 from recinto.session import stage
 from recinto.sources.tables import KINDS, read_records
 
@@ -49,19 +50,28 @@ def link_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_entities(keys: DataFrame) -> DataFrame:
-    """Records with link keys -> (kind, file_id, src_row, entity_id)."""
+    """Records with link keys -> (kind, file_id, src_row, entity_id).
+
+    Nodes and keys are numbered densely through a distributed sort before the
+    component search, so its joins and minimums work on BIGINT ids. Node ids
+    follow record order, so a component's smallest id is its smallest record.
+    """
     keys = stage(keys, "entity-keys")
     linked = keys.where(F.col("mail_key").isNotNull() | F.col("phone_key").isNotNull() | F.col("place_name").isNotNull())
     sigs = linked.groupBy(*SIGNATURE).agg(F.min("rid").alias("sig"))
+    nodes = stage(with_global_position(sigs, [F.col("sig")], "nid"), "entity-nodes")
+    none = F.lit(None).cast("string")
     edges = (
-        sigs.where(F.col("mail_key").isNotNull()).select("sig", F.struct(F.lit("mail").alias("t"), F.col("mail_key").alias("a"), F.lit(None).cast("string").alias("b")).alias("key"))
-        .unionByName(sigs.where(F.col("phone_key").isNotNull()).select("sig", F.struct(F.lit("phone").alias("t"), F.col("phone_key").alias("a"), F.lit(None).cast("string").alias("b")).alias("key")))
-        .unionByName(sigs.where(F.col("place_name").isNotNull()).select("sig", F.struct(F.lit("place").alias("t"), F.col("place_name").alias("a"), F.col("place_cod").alias("b")).alias("key")))
+        nodes.where(F.col("mail_key").isNotNull()).select("nid", F.struct(F.lit("mail").alias("t"), F.col("mail_key").alias("a"), none.alias("b")).alias("key"))
+        .unionByName(nodes.where(F.col("phone_key").isNotNull()).select("nid", F.struct(F.lit("phone").alias("t"), F.col("phone_key").alias("a"), none.alias("b")).alias("key")))
+        .unionByName(nodes.where(F.col("place_name").isNotNull()).select("nid", F.struct(F.lit("place").alias("t"), F.col("place_name").alias("a"), F.col("place_cod").alias("b")).alias("key")))
     )
-    labels = connected_components(edges, node="sig", key="key")
-    sig_labels = sigs.join(labels.withColumnRenamed("node", "sig"), "sig").select(*SIGNATURE, "label")
+    key_ids = stage(with_global_position(edges.select("key").distinct(), [F.col("key")], "kid"), "entity-key-ids")
+    labels = connected_components(edges.join(key_ids, "key").select("nid", "kid"), node="nid", key="kid")
+    entity_of = nodes.select(F.col("nid").alias("label"), F.col("sig").alias("entity"))
+    sig_labels = nodes.join(labels.withColumnRenamed("node", "nid"), "nid").join(entity_of, "label").select(*SIGNATURE, "entity")
     with_label = join_null_safe(keys, sig_labels, SIGNATURE, "left")
-    entity = F.coalesce(F.col("label"), F.col("rid"))
+    entity = F.coalesce(F.col("entity"), F.col("rid"))
     return with_label.select(
         "kind",
         "file_id",
