@@ -92,7 +92,14 @@ def fetch_with_retry(url: str | None, fetch: FetchFn, timeout: float, attempts:
     return {"status": "error", "http_status": None, "content": None, "error": last_error, "attempts": attempts}
 
 
-def fetch_manifest(manifest: DataFrame, timeout: float = 30.0, attempts: int = 3, backoff: float = 1.0, fetch: FetchFn | None = None) -> DataFrame:
+def fetch_manifest(
+    manifest: DataFrame,
+    timeout: float = 30.0,
+    attempts: int = 3,
+    backoff: float = 1.0,
+    fetch: FetchFn | None = None,
+    max_tasks: int = 10_000,
+) -> DataFrame:
     """Fetch every (feed_id, name, url) row on the executors, one source per task."""
     fetch_fn = fetch or urllib_fetch
 
@@ -119,8 +126,11 @@ def fetch_manifest(manifest: DataFrame, timeout: float = 30.0, attempts: int = 3
             yield pd.DataFrame(rows, columns=[f.name for f in FETCH_SCHEMA.fields])
 
     src = manifest.select("feed_id", "name", "url")
-    # The manifest is tiny; one task per source lets slow servers overlap.
-    return src.repartition(F.col("feed_id")).mapInPandas(run, FETCH_SCHEMA)
+    # The manifest is tiny, so without an explicit count AQE would coalesce it
+    # into one task and download sequentially; one partition per source (up
+    # to ``max_tasks``) lets slow servers overlap.
+    n = max(1, min(src.count(), max_tasks))
+    return src.repartitionByRange(n, "feed_id").mapInPandas(run, FETCH_SCHEMA)
 
 
 def write_atomically(path: str, content: bytes) -> int:
