@@ -307,3 +307,20 @@ def test_global_positions_follow_a_distributed_sort(spark):
     expected = sorted(keys, key=lambda r: (-r[1], r[0]))
     assert [(r.a, r.b) for r in sorted(out, key=lambda r: r.pos)] == expected
     assert sorted(r.pos for r in out) == list(range(1, 1001))
+
+
+def _final_plan(df):
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_plan_shapes_at_scale(spark):
+    d = tables("sf0.01")
+    grains = _final_plan(indicators.multi_grain(spark, d))
+    assert grains.count("FileScan parquet") == 3 and "Expand" in grains
+    venues_plan = _final_plan(venues.venues(spark, d))
+    assert "Window" not in venues_plan and "EvalPython" not in venues_plan
+    newest = _final_plan(files.latest_snapshots(spark, d))
+    assert "EvalPython" not in newest and "Window" not in newest
+    current = publish.current_venues(spark, d)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(file_id), EqualTo(file_id," in current or "In(file_id" in current
