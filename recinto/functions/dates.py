@@ -9,6 +9,8 @@ path.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -92,3 +94,8 @@ def timestamp_to_epoch(ts: Column | str) -> Column:
     """TIMESTAMP_NTZ read as UTC to fractional epoch seconds."""
     micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), col_of(ts))
     return micros.cast("double") / F.lit(1_000_000.0)
+
+
+def script_layout_glob(day: dt.date) -> str:
+    """Glob, below a landing root, of every file landed in the Spanish-month layout on ``day``."""
+    return f"*/{SPANISH_MONTHS[day.month - 1]}-{day.year:04d}/*-{day.day:02d}-{day.month:02d}-{day.year:04d}.csv"

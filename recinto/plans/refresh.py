@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recinto.functions.dates import snapshot_path_script
+from recinto.functions.dates import script_layout_glob, snapshot_path_script
 from recinto.operators.columns import timestamp_literal
 from recinto.operators.conform import DEFAULT_RUN_TS, SPECS
 from recinto.plans.publish import refresh_tables
@@ -87,11 +87,16 @@ def refresh_from_feeds(
         "content",
     )
     receipts = stage(land_payloads(to_land).join(ok.select(F.col("feed_id").alias("file_id"), "kind"), "file_id"), "refresh-landed")
-    paths = [r["path"] for r in receipts.select("path").collect()]  # one per fetched feed
-    if not paths:
+    if receipts.limit(1).count() == 0:
         raise FeedsUnavailable(failed or [("all", "no enabled feed")])
 
-    landed = spark.read.format("binaryFile").load(paths).select(_plain_path(F.col("path")).alias("plain"), "content")
+    # Spark lists the run day's files itself; the join keeps this run's receipts.
+    run_day = dt.datetime.fromisoformat(str(run_ts)).date()
+    landed = (
+        spark.read.format("binaryFile")
+        .load(root + script_layout_glob(run_day))
+        .select(_plain_path(F.col("path")).alias("plain"), "content")
+    )
     files = receipts.select("file_id", "kind", _plain_path(F.col("path")).alias("plain"))
     parsed = stage(parse_payload_rows(landed.join(files, "plain").select("file_id", "kind", "content")), "refresh-parsed")
     parsed.where(F.col("status") != "ok").select("file_id", "kind", "src_row", "n_fields", "status").write.mode("overwrite").parquet(
