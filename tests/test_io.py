@@ -251,3 +251,12 @@ def test_refresh_from_feeds_publishes_nothing_when_a_feed_fails(spark, scratch):
         refresh_from_feeds(spark, d, landing_root=os.path.join(scratch, "landing"), database=db, attempts=1)
     assert [n for n, _ in err.value.failed] == ["cines"]
     assert spark.sql(f"SHOW TABLES IN {db}").count() == 0
+
+
+def test_command_line_writes_a_job_result(spark, scratch):
+    from recinto.__main__ import main
+
+    out = os.path.join(scratch, "summary")
+    assert main(["cinema_summary", tables("sf0.001"), "--out", out]) == 0
+    written = sorted(map(tuple, spark.read.parquet(out).collect()))
+    assert written == sorted(map(tuple, cinemas.cinema_summary(spark, tables("sf0.001")).collect()))
