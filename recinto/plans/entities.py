@@ -2,11 +2,10 @@
 
 Two records link when they share a lower-cased trimmed e-mail, a joined
 phone number, or both the comparable name and the locality code text.
-Records with the same three keys are one node of the graph (a grouping
-that shrinks the graph from records to distinct key combinations); nodes
-link through the keys they carry, and
-:func:`recinto.operators.components.connected_components` labels each
-component with its smallest record.
+Records with the same keys, and then all records sharing a place key, are
+merged by aggregations; the remaining groups link through e-mails and
+phones, and :func:`recinto.operators.components.connected_components`
+labels each component with its smallest record.
 """
 
 from __future__ import annotations
@@ -52,24 +51,36 @@ def link_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_entities(keys: DataFrame) -> DataFrame:
     """Records with link keys -> (kind, file_id, src_row, entity_id).
 
-    Nodes and keys are numbered densely through a distributed sort before the
-    component search, so its joins and minimums work on BIGINT ids. Node ids
-    follow record order, so a component's smallest id is its smallest record.
+    Records with the same three keys form one signature. Signatures sharing
+    a place key (name and locality code) are one group by definition, so they
+    are merged by a single aggregation; the component search then only
+    follows e-mail and phone links between groups. Groups and keys are
+    numbered densely through a distributed sort, so the search works on
+    BIGINT ids; group ids follow record order, so a component's smallest id
+    is its smallest record.
     """
     keys = stage(keys, "entity-keys")
     linked = keys.where(F.col("mail_key").isNotNull() | F.col("phone_key").isNotNull() | F.col("place_name").isNotNull())
     sigs = linked.groupBy(*SIGNATURE).agg(F.min("rid").alias("sig"))
-    nodes = stage(with_global_position(sigs, [F.col("sig")], "nid"), "entity-nodes")
-    none = F.lit(None).cast("string")
+    place_groups = sigs.where(F.col("place_name").isNotNull()).groupBy("place_name", "place_cod").agg(F.min("sig").alias("group"))
+    grouped = stage(
+        sigs.join(place_groups, ["place_name", "place_cod"], "left").withColumn("group", F.coalesce("group", "sig")), "entity-groups"
+    )
+    groups = stage(with_global_position(grouped.select("group").distinct(), [F.col("group")], "gid"), "entity-group-ids")
+    with_gid = grouped.join(groups, "group")
     edges = (
-        nodes.where(F.col("mail_key").isNotNull()).select("nid", F.struct(F.lit("mail").alias("t"), F.col("mail_key").alias("a"), none.alias("b")).alias("key"))
-        .unionByName(nodes.where(F.col("phone_key").isNotNull()).select("nid", F.struct(F.lit("phone").alias("t"), F.col("phone_key").alias("a"), none.alias("b")).alias("key")))
-        .unionByName(nodes.where(F.col("place_name").isNotNull()).select("nid", F.struct(F.lit("place").alias("t"), F.col("place_name").alias("a"), F.col("place_cod").alias("b")).alias("key")))
+        with_gid.where(F.col("mail_key").isNotNull()).select("gid", F.struct(F.lit("mail").alias("t"), F.col("mail_key").alias("a")).alias("key"))
+        .unionByName(with_gid.where(F.col("phone_key").isNotNull()).select("gid", F.struct(F.lit("phone").alias("t"), F.col("phone_key").alias("a")).alias("key")))
     )
     key_ids = stage(with_global_position(edges.select("key").distinct(), [F.col("key")], "kid"), "entity-key-ids")
-    labels = connected_components(edges.join(key_ids, "key").select("nid", "kid"), node="nid", key="kid")
-    entity_of = nodes.select(F.col("nid").alias("label"), F.col("sig").alias("entity"))
-    sig_labels = nodes.join(labels.withColumnRenamed("node", "nid"), "nid").join(entity_of, "label").select(*SIGNATURE, "entity")
+    labels = connected_components(edges.join(key_ids, "key").select("gid", "kid"), node="gid", key="kid")
+    entity_of = groups.select(F.col("gid").alias("label"), F.col("group").alias("entity"))
+    sig_labels = (
+        with_gid.join(labels.withColumnRenamed("node", "gid"), "gid", "left")
+        .withColumn("label", F.coalesce("label", "gid"))
+        .join(entity_of, "label")
+        .select(*SIGNATURE, "entity")
+    )
     with_label = join_null_safe(keys, sig_labels, SIGNATURE, "left")
     entity = F.coalesce(F.col("entity"), F.col("rid"))
     return with_label.select(
