@@ -112,3 +112,18 @@ def test_path_parts(spark):
     df = one_col(spark, ["/data/landing/cines/2024-4/cines-9-4-2024.csv", "/elsewhere/x.csv", "/data/landing/top.csv"])
     got = [(r.s, r.f) for r in df.select(dates.path_source("v").alias("s"), dates.path_file_name("v").alias("f")).collect()]
     assert got == [("cines", "cines-9-4-2024.csv"), (None, "x.csv"), (None, "top.csv")]
+
+
+def test_landing_glob_names_the_day_in_the_month_layout():
+    assert dates.script_layout_glob(dt.date(2024, 4, 9)) == "*/Abril-2024/*-09-04-2024.csv"
+
+
+def test_null_safe_join_matches_null_keys(spark):
+    from recinto.operators.joins import join_null_safe
+
+    left = spark.createDataFrame([("a", None, 1), ("a", "x", 2), ("b", None, 3)], "k1 string, k2 string, l int")
+    right = spark.createDataFrame([("a", None, 10), ("c", "y", 30)], "k1 string, k2 string, r int")
+    inner = sorted(tuple(r) for r in join_null_safe(left, right, ["k1", "k2"]).collect())
+    assert inner == [("a", None, 1, 10)]
+    full = sorted((tuple(r) for r in join_null_safe(left, right, ["k1", "k2"], "full_outer").collect()), key=str)
+    assert full == sorted([("a", None, 1, 10), ("a", "x", 2, None), ("b", None, 3, None), ("c", "y", None, 30)], key=str)
