@@ -40,6 +40,7 @@ PUBLISHING = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="recinto", description="Run a venue-feed job over a tables folder.")
     parser.add_argument("job", choices=sorted([*JOBS, *PUBLISHING]))
     parser.add_argument("tables_dir")

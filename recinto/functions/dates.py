@@ -36,6 +36,7 @@ DEFAULT_LANDING_ROOT = "/data/landing/"
 
 
 def spanish_month(d: Column | str) -> Column:
+    """Capitalised Spanish name of the date's month."""
     return F.element_at(F.array(*[F.lit(m) for m in SPANISH_MONTHS]), F.month(col_of(d)))
 
 

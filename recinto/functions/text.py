@@ -46,6 +46,7 @@ INT_MAX = 2**31 - 1
 
 
 def col_of(c: Column | str) -> Column:
+    """A Column for a column name, or the Column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -125,4 +126,5 @@ MAIL_PATTERN = r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+$"
 
 
 def mail_is_valid(c: Column | str) -> Column:
+    """True for a well-formed e-mail address once trimmed (see MAIL_PATTERN)."""
     return F.trim(col_of(c)).rlike(MAIL_PATTERN)

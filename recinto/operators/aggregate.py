@@ -110,6 +110,7 @@ def align_on_key(parts: Mapping[str, DataFrame], key: str) -> DataFrame:
 
 
 def group_max(df: DataFrame, key: str, value: str, out: str, count_name: str | None = None) -> DataFrame:
+    """Greatest ``value`` per non-NULL key, optionally with the row count."""
     aggs = [F.max(value).alias(out)]
     if count_name:
         aggs.append(F.count(F.lit(1)).alias(count_name))

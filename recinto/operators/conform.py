@@ -112,6 +112,7 @@ def source_column(spec: SourceSpec, canonical: str) -> str | None:
 
 
 def phone_column(spec: SourceSpec, raw: bool = False) -> Column:
+    """The canonical phone of a kind: area, '-', number, or NULL for kinds without one."""
     if spec.phone is None:
         return F.lit(None).cast("string")
     area, number = spec.phone

@@ -57,6 +57,7 @@ def canonical_categories(rows: DataFrame, min_share: float = DEFAULT_MIN_SHARE)
 
 
 def build_pipeline() -> Pipeline:
+    """Label indexer, tokenizer, hashed term counts, IDF and Naive Bayes."""
     return Pipeline(
         stages=[
             StringIndexer(inputCol="category_key", outputCol="label", handleInvalid="skip"),
@@ -69,11 +70,13 @@ def build_pipeline() -> Pipeline:
 
 
 def train(rows: DataFrame, canonical: list[str]) -> PipelineModel:
+    """Fit the pipeline on the records whose category is canonical."""
     train_rows = rows.where(F.col("category_key").isin(*canonical))
     return build_pipeline().fit(train_rows)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Predicted category name and its probability for each row."""
     labels = model.stages[0].labels
     # The label indexer is only needed for training; scoring runs the feature stages and the model.
     scored = PipelineModel(stages=model.stages[1:]).transform(rows)

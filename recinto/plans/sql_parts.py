@@ -34,10 +34,12 @@ def num_sql(c: str) -> str:
 
 
 def phone_sql(area: str, number: str) -> str:
+    """Area code, '-', number after missing tokens; NULL when either is missing."""
     return f"({nt(area)} || '-' || {nt(number)})"
 
 
 def museos_sql(extra: str = "") -> str:
+    """Canonical rows of the museum records."""
     return f"""SELECT 'museos' AS kind, 1 AS kind_order, file_id, src_row,
     {int_sql('Cod_Loc')} AS cod_localidad, {int_sql('IdProvincia')} AS id_provincia,
     {int_sql('IdDepartamento')} AS id_departamento, {nt('categoria')} AS categoria,
@@ -48,6 +50,7 @@ def museos_sql(extra: str = "") -> str:
 
 
 def cines_sql(extra: str = "") -> str:
+    """Canonical rows of the cinema records."""
     return f"""SELECT 'cines' AS kind, 2 AS kind_order, file_id, src_row,
     {int_sql('cod_localidad')} AS cod_localidad, {int_sql('id_provincia')} AS id_provincia,
     {int_sql('id_departamento')} AS id_departamento, {nt('categoria')} AS categoria,
@@ -58,6 +61,7 @@ def cines_sql(extra: str = "") -> str:
 
 
 def bibliotecas_sql(extra: str = "") -> str:
+    """Canonical rows of the library records."""
     return f"""SELECT 'bibliotecas' AS kind, 3 AS kind_order, file_id, src_row,
     {int_sql('cod_localidad')} AS cod_localidad, {int_sql('id_provincia')} AS id_provincia,
     {int_sql('id_departamento')} AS id_departamento, {nt('categoria')} AS categoria,

@@ -21,16 +21,20 @@ RECORD_TABLES = {kind: f"{kind}_rows" for kind in KINDS}
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of table ``name`` in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A lazy scan of table ``name``."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
 def read_records(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    """A lazy scan of the record table of one kind."""
     return read_table(spark, tables_dir, RECORD_TABLES[kind])
 
 
 def read_all_records(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Lazy scans of the three record tables, by kind."""
     return {kind: read_records(spark, tables_dir, kind) for kind in KINDS}
