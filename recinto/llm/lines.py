@@ -94,7 +94,9 @@ def variant_keys(words: list[str]) -> np.ndarray:
     """
     hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
     n = len(words)
-    powers = np.cumprod(np.concatenate(([1], np.full(n, BASE, np.uint64))).astype(np.uint64), dtype=np.uint64)
+    factors = np.full(n + 1, BASE, np.uint64)
+    factors[0] = 1
+    powers = np.cumprod(factors, dtype=np.uint64)
     before = np.concatenate(([np.uint64(0)], np.cumsum(hashes * powers[:n], dtype=np.uint64)))
     inverse = np.uint64(pow(BASE, -1, 1 << 64))
     after = (before[n] - before[1:]) * inverse
