@@ -44,6 +44,11 @@ def _document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _shared_words(n: int) -> int:
+    """How many words at one end a line of ``n`` words has in common with a partner, at least."""
+    return 1 << ((n - 1) // 2).bit_length() - 1
+
+
 def _ends(words: Column) -> Column:
     """Hashes of the first and of the last words of a line.
 
@@ -104,18 +109,22 @@ def variant_keys(words: list[str]) -> np.ndarray:
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """(key, gap, id): the deletion neighbourhood of every line; ``gap`` is the word left out."""
+    """(key, gap, id): the deletion neighbourhood of every line; ``gap`` is the word left out.
+
+    Where only one end of a line is shared, the edit lies outside that end.
+    """
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for line_id, words in zip(batch.column("id").to_pylist(), batch.column("words")):
-                keys = variant_keys(words.as_py())
-                gaps = np.arange(len(keys), dtype=np.int32)
-                gaps[-1] = WHOLE
+            columns = [batch.column(c).to_pylist() for c in ("id", "head", "tail", "words")]
+            for line_id, head, tail, words in zip(*columns):
+                keys, n = variant_keys(words), len(words)
+                gaps = np.arange(0 if tail else _shared_words(n), n if head else n - _shared_words(n), dtype=np.int32)
+                keys, gaps = np.append(keys[gaps], keys[n]), np.append(gaps, np.int32(WHOLE))
                 ids = np.full(len(keys), line_id, np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(gaps), pa.array(ids)], ["key", "gap", "id"])
 
-    return lines.select("id", "words").mapInArrow(expand, "key long, gap int, id long")
+    return lines.select("id", "head", "tail", "words").mapInArrow(expand, "key long, gap int, id long")
 
 
 def one_edit_apart(a: list[str], b: list[str]) -> bool:
@@ -134,10 +143,16 @@ def _verified(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _edited_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """(hash, kept): lines one edit away from an earlier line, with the earliest such line's place."""
-    ends = distinct.select("hash", F.explode("ends").alias("end"))
+    ends = distinct.select("hash", F.posexplode("ends").alias("side", "end"))
     shared = ends.groupBy("end").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high").select("end")
-    likely = ends.join(shared, "end", "left_semi").select("hash").distinct()
-    lines = _with_words(docs, distinct.join(likely, "hash", "left_semi").select("place", "hash"))
+    # Hashes of first words stand at even places, those of last words at odd ones.
+    likely = stage(
+        ends.join(shared, "end", "left_semi")
+        .groupBy("hash")
+        .agg(F.max(F.col("side") % 2 == 0).alias("head"), F.max(F.col("side") % 2 == 1).alias("tail")),
+        "lines-ends",
+    )
+    lines = _with_words(docs, distinct.join(likely, "hash", "left_semi").select("place", "hash")).join(likely, "hash")
     lines = stage(with_global_position(lines, [F.col("place"), F.col("hash")], "id"), "lines-likely")
     keys = stage(_variants(lines), "lines-variants")
 
