@@ -92,7 +92,9 @@ def _quadrants(slope: np.ndarray, curve: np.ndarray) -> tuple[float, np.ndarray]
 
 
 def _edges(values: np.ndarray, bins: int) -> np.ndarray:
-    return np.unique(np.quantile(values, np.linspace(0, 1, bins + 1)[1:-1]))
+    """Where bins meet: halfway between quantiles, so that values which lie far apart are kept apart."""
+    levels = np.unique(np.quantile(values, np.linspace(0, 1, bins + 1)))
+    return (levels[1:] + levels[:-1]) / 2
 
 
 def fit(x: np.ndarray, y: np.ndarray) -> Model:
