@@ -39,7 +39,7 @@ MISSING_TOKENS = (
 )
 
 # A decimal number: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1

@@ -72,8 +72,10 @@ def work_dir(spark: SparkSession, label: str) -> str:
 
 
 def local_path(path: str) -> str:
-    """A file URI or plain path as a POSIX path, for Python file I/O on executors."""
+    """A file URI or plain path as a POSIX path, for Python file I/O on executors; other stores raise."""
     p = _strip_scheme(path)
+    if "://" in p:
+        raise ValueError(f"Python can't write to {path}; give a folder that every executor has mounted")
     while p.startswith("//"):
         p = p[1:]
     return p

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -95,6 +96,7 @@ PARSED_SCHEMA = T.StructType(
 
 BATCH_RECORDS = 20_000
 _TOKENS = frozenset(MISSING_TOKENS)
+_LONE_CR = re.compile("\r(?!\n)")
 
 
 def _decode(content: bytes) -> str:
@@ -104,6 +106,10 @@ def _decode(content: bytes) -> str:
 
 def parse_csv_text(text: str, kind: str, tokens: frozenset[str] = _TOKENS) -> Iterator[tuple[int, list[str | None], str, int]]:
     """Yield (src_row, values in RECORD_COLUMNS order, status, field count) per record."""
+    # Records end in LF or CRLF; a lone CR is data, which the reader must not see as a line end.
+    lone = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+    text = _LONE_CR.sub(lone, text)
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
     reader = csv.reader(io.StringIO(text, newline=""), strict=False)
     header = None
     mapping = {k.lower(): v for k, v in HEADER_MAP[kind].items()}
@@ -124,7 +130,7 @@ def parse_csv_text(text: str, kind: str, tokens: frozenset[str] = _TOKENS) -> It
             continue
         for i, out in positions:
             if i < len(fields):
-                v = fields[i]
+                v = fields[i].replace(lone, "\r")
                 values[out] = None if v in tokens else v
         yield src_row, values, "ok", len(fields)
 

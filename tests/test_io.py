@@ -260,3 +260,15 @@ def test_command_line_writes_a_job_result(spark, scratch):
     assert main(["cinema_summary", tables("sf0.001"), "--out", out]) == 0
     written = sorted(map(tuple, spark.read.parquet(out).collect()))
     assert written == sorted(map(tuple, cinemas.cinema_summary(spark, tables("sf0.001")).collect()))
+
+
+def test_long_fields_and_lone_carriage_returns_stay_in_their_record():
+    long = "x" * 200_000
+    text = f'nombre,provincia\r\n"{long}",a\rb\nn2,p2\n'
+    got = [(values[RECORD_COLUMNS.index("nombre")], values[RECORD_COLUMNS.index("provincia")]) for _, values, _, _ in parse_csv_text(text, "museos")]
+    assert got == [(long, "a\rb"), ("n2", "p2")]
+
+
+def test_landing_refuses_a_store_that_python_cannot_write_to():
+    with pytest.raises(ValueError):
+        land.write_atomically("s3a://bucket/cines/a.csv", b"x")

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from recinto.operators.constraints import ConstraintViolation, count_violations
@@ -323,4 +324,31 @@ def test_plan_shapes_at_scale(spark):
     newest = _final_plan(files.latest_snapshots(spark, d))
     assert "EvalPython" not in newest and "Window" not in newest
     current = publish.current_venues(spark, d)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(file_id), EqualTo(file_id," in current or "In(file_id" in current
+    assert "GreaterThanOrEqual(file_id," in current and "LessThanOrEqual(file_id," in current
+
+
+def test_late_files_reach_stored_history_and_dimension(spark, tmp_path):
+    """Merging the first and third snapshot of every feed and then the second equals a fresh build."""
+    d = tables("sf0.01")
+    names = ["feeds", "landed_files", "museos_rows", "cines_rows", "bibliotecas_rows"]
+    t = {n: spark.read.parquet(os.path.join(d, f"{n}.parquet")) for n in names}
+    order = Window.partitionBy("feed_id").orderBy("fetch_day")
+    parsed = history.parsed_files(spark, d).select("feed_id", "fetch_day", "file_id")
+    second = [r.file_id for r in parsed.withColumn("n", F.row_number().over(order)).where("n = 2").collect()]
+    early = write_tables(spark, str(tmp_path / "early"), {n: df.where(~F.col("file_id").isin(second)) if n.endswith("_rows") else df for n, df in t.items()})
+    for merge, read, label in (
+        (history.merge_history, history.read_history, "history"),
+        (history.merge_dimension, history.read_dimension, "dimension"),
+    ):
+        late, fresh = str(tmp_path / f"{label}-late"), str(tmp_path / f"{label}-fresh")
+        merge(spark, early, late)
+        assert merge(spark, d, late) == len(second)
+        assert merge(spark, d, late) == 0
+        merge(spark, d, fresh)
+        assert sorted(map(str, read(spark, late).collect())) == sorted(map(str, read(spark, fresh).collect()))
+
+
+def test_second_append_adds_nothing(spark):
+    d, db = tables("sf0.001"), catalog.new_database(spark, "t_again")
+    n = publish.append_snapshot(spark, d, database=db).count()
+    assert publish.append_snapshot(spark, d, database=db).count() == n
