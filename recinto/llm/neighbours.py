@@ -39,9 +39,13 @@ BLOCK_ROWS, BLOCK_QUERIES = 20_000, 2_000
 
 def neighbour_graph(vectors: np.ndarray, links: int = GRAPH_LINKS) -> np.ndarray:
     """For each vector, the positions of those with the largest inner products, its own left out."""
-    likeness = vectors @ vectors.T
-    np.fill_diagonal(likeness, -np.inf)
-    return np.argpartition(-likeness, links, axis=1)[:, :links]
+    graph = np.empty((len(vectors), links), np.int64)
+    for at in range(0, len(vectors), 256):  # in blocks, so that memory grows with the sample, not its square
+        unlike = -(vectors[at : at + 256] @ vectors.T)
+        rows = np.arange(len(unlike))
+        unlike[rows, at + rows] = np.inf
+        graph[at : at + 256] = np.argpartition(unlike, links, axis=1)[:, :links]
+    return graph
 
 
 def halve(members: np.ndarray, graph: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
