@@ -12,27 +12,26 @@ nor double-counts input:
 * cinema summary: a streaming aggregation keeps per-province partial sums
   in the state store; each batch overwrites the stored summary with the
   complete (small, one row per province) result;
-* newest files: ``applyInPandasWithState`` keeps, per source, the greatest
-  modification time and the paths that have it (ties only), and each batch
-  replaces the partitions of the sources it touched.
+* newest files: each batch is reduced to the newest files per source, merged
+  with the stored ones, and replaces the partitions of the sources it
+  touched. Merging the same batch again gives the same files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from recinto.functions.dates import DEFAULT_LANDING_ROOT, EPOCH_NTZ, path_source
+from recinto.functions.dates import DEFAULT_LANDING_ROOT
+from recinto.operators.aggregate import latest_per_group
 from recinto.operators.columns import timestamp_literal
 from recinto.operators.conform import CANONICAL_COLUMNS, DEFAULT_RUN_TS, SPECS, conform_records
 from recinto.operators.sequence import with_sequence_id
 from recinto.plans.cinemas import INCAA_FLAG, cinema_measures
-from recinto.session import work_dir
+from recinto.plans.files import latest_in_listing, listing_from_catalog
+from recinto.session import stage, work_dir
 from recinto.sources.tables import RECORD_TABLES, table_path
 
 BATCH_ID_SHIFT = 1 << 40
@@ -126,32 +125,13 @@ def cinema_summary_stream(
         )
         # The complete result has one row per province; overwriting it whole
         # makes a replayed batch write the same table again.
-        out.coalesce(1).write.mode("overwrite").parquet(sink)
+        out.write.mode("overwrite").parquet(sink)
 
     _run(partial.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
     return spark.read.parquet(sink)
 
 
-LATEST_OUTPUT = "source string, path string, modified_us long"
-LATEST_STATE = "max_us long, paths array<string>"
-
-
-def _track_newest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (source,) = key
-    if state.exists:
-        max_us, paths = state.get
-        paths = set(paths)
-    else:
-        max_us, paths = None, set()
-    for pdf in batches:
-        for us, path in zip(pdf["modified_us"], pdf["path"], strict=True):
-            us = int(us)
-            if max_us is None or us > max_us:
-                max_us, paths = us, {path}
-            elif us == max_us:
-                paths.add(path)
-    state.update((max_us, sorted(paths)))
-    yield pd.DataFrame({"source": [source] * len(paths), "path": sorted(paths), "modified_us": [max_us] * len(paths)})
+NEWEST_SCHEMA = "path string, modified_at timestamp_ntz, source string"
 
 
 def latest_snapshots_stream(
@@ -166,18 +146,13 @@ def latest_snapshots_stream(
     base = work_dir(spark, "newest-stream") if sink is None or checkpoint is None else None
     sink = sink or f"{base}/newest"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    epoch = F.lit(EPOCH_NTZ).cast("timestamp_ntz")
-    events = stream_table(spark, tables_dir, "landed_files", files_per_trigger).where(F.col("n_bytes") > 0)
-    listed = events.select(
-        path_source("path", root).alias("source"), "path", F.timestamp_diff("MICROSECOND", epoch, F.col("modified_at")).alias("modified_us")
-    ).where(F.col("source").isNotNull())
-    newest = listed.groupBy("source").applyInPandasWithState(
-        _track_newest, LATEST_OUTPUT, LATEST_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    spark.createDataFrame([], NEWEST_SCHEMA).write.mode("ignore").partitionBy("source").parquet(sink)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("path", F.timestamp_add("MICROSECOND", F.col("modified_us"), epoch).alias("modified_at"), "source")
-        _replace_partitions(out, sink, "source")
+        newest = stage(latest_in_listing(listing_from_catalog(batch), root), "newest-batch")
+        stored = newest.sparkSession.read.schema(NEWEST_SCHEMA).parquet(sink).join(newest.select("source").distinct(), "source", "left_semi")
+        merged = latest_per_group(stored.unionByName(newest), "source", "modified_at").distinct()
+        _replace_partitions(stage(merged, "newest-merged"), sink, "source")
 
-    _run(newest.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
-    return spark.read.parquet(sink).select("source", "path", "modified_at")
+    _run(stream_table(spark, tables_dir, "landed_files", files_per_trigger).writeStream.foreachBatch(write_batch), checkpoint)
+    return spark.read.schema(NEWEST_SCHEMA).parquet(sink).select("source", "path", "modified_at")
