@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recinto.functions.dates import DEFAULT_LANDING_ROOT, path_source
-from recinto.functions.text import DECIMAL_PATTERN
 from recinto.operators.conform import SPECS
 from recinto.session import stage, work_dir
 from recinto.sources import landing
-from recinto.sources.payloads import RECORD_COLUMNS, header_drift, parse_payload_rows
+from recinto.sources.payloads import RECORD_COLUMNS, header_drift, infer_columns, parse_payload_rows
 from recinto.sources.tables import read_table
 
 
@@ -69,36 +68,14 @@ def parse_payloads(spark: SparkSession, tables_dir: str, quarantine_path: str |
     return parsed.where(F.col("status") == "ok").select("file_id", "kind", "src_row", *RECORD_COLUMNS)
 
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-
-
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each pending CSV's columns with the type inferred from their values.
+    """The columns of each pending CSV, named by the file's own header, with the type inferred from their values.
 
-    A column is ``bigint`` when every present value is an integer,
-    ``double`` when every present value is a decimal number (or none is
+    A column is ``bigint`` when every present value is an integer of that
+    range, ``double`` when every one is a decimal number (or none is
     present), and ``string`` otherwise; ``n_values`` counts present values.
-    The counts are one partial aggregate per file.
     """
-    parsed = parsed_payload_records(spark, tables_dir).where(F.col("status") == "ok")
-    aggs = []
-    for c in RECORD_COLUMNS:
-        t = F.trim(F.col(c))
-        aggs += [
-            F.count(F.col(c)).alias(f"{c}__n"),
-            F.count_if(t.rlike(INT_TEXT)).alias(f"{c}__int"),
-            F.count_if(t.rlike(DECIMAL_PATTERN)).alias(f"{c}__dec"),
-        ]
-    per_file = parsed.groupBy("file_id", "kind").agg(*aggs)
-    stack = ", ".join(f"'{c}', {i}, {c}__n, {c}__int, {c}__dec" for i, c in enumerate(RECORD_COLUMNS, start=1))
-    long = per_file.selectExpr("file_id", "kind", f"stack({len(RECORD_COLUMNS)}, {stack}) AS (column, position, n, n_int, n_dec)")
-    inferred = (
-        F.when(F.col("n") == 0, F.lit("double"))
-        .when(F.col("n_int") == F.col("n"), F.lit("bigint"))
-        .when(F.col("n_dec") == F.col("n"), F.lit("double"))
-        .otherwise(F.lit("string"))
-    )
-    return long.select("file_id", "kind", "column", F.col("position").cast("int"), inferred.alias("inferred_type"), F.col("n").alias("n_values"))
+    return infer_columns(pending_payloads(spark, tables_dir))
 
 
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

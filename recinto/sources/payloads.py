@@ -104,20 +104,24 @@ def _decode(content: bytes) -> str:
     return text[1:] if text.startswith("\ufeff") else text
 
 
-def parse_csv_text(text: str, kind: str, tokens: frozenset[str] = _TOKENS) -> Iterator[tuple[int, list[str | None], str, int]]:
-    """Yield (src_row, values in RECORD_COLUMNS order, status, field count) per record."""
+def csv_records(text: str) -> Iterator[list[str]]:
+    """The fields of every record of a CSV file, its header first; blank lines are skipped."""
     # Records end in LF or CRLF; a lone CR is data, which the reader must not see as a line end.
     lone = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
-    text = _LONE_CR.sub(lone, text)
+    text, found = _LONE_CR.subn(lone, text)
     csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
-    reader = csv.reader(io.StringIO(text, newline=""), strict=False)
+    for fields in csv.reader(io.StringIO(text, newline=""), strict=False):
+        if fields:
+            yield [v.replace(lone, "\r") for v in fields] if found else fields
+
+
+def parse_csv_text(text: str, kind: str, tokens: frozenset[str] = _TOKENS) -> Iterator[tuple[int, list[str | None], str, int]]:
+    """Yield (src_row, values in RECORD_COLUMNS order, status, field count) per record."""
     header = None
     mapping = {k.lower(): v for k, v in HEADER_MAP[kind].items()}
     positions: list[tuple[int, int]] = []
     src_row = 0
-    for fields in reader:
-        if not fields:
-            continue  # blank line
+    for fields in csv_records(text):
         if header is None:
             header = fields
             index = {c: i for i, c in enumerate(RECORD_COLUMNS)}
@@ -130,8 +134,7 @@ def parse_csv_text(text: str, kind: str, tokens: frozenset[str] = _TOKENS) -> It
             continue
         for i, out in positions:
             if i < len(fields):
-                v = fields[i].replace(lone, "\r")
-                values[out] = None if v in tokens else v
+                values[out] = None if fields[i] in tokens else fields[i]
         yield src_row, values, "ok", len(fields)
 
 
@@ -160,6 +163,52 @@ def parse_payload_rows(payloads: DataFrame, partitions: int | None = None) -> Da
     return src.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
+TYPES = ("bigint", "double", "string")
+_NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]*)?")
+
+
+def _type_rank(value: str) -> int:
+    """The narrowest of ``TYPES`` that holds a value, by its place."""
+    number = _NUMBER.fullmatch(value.strip(" "))
+    if number is None:
+        return 2
+    digits = number[0].lstrip("+-0")
+    fits = number[1] is None and len(digits) <= 19 and int(digits or "0") < 2**63 + number[0].startswith("-")
+    return 0 if fits else 1
+
+
+def column_types(text: str, tokens: frozenset[str] = _TOKENS) -> list[tuple[str, str, int]]:
+    """(name, type, present values) of each column in a CSV file's own header, in file order.
+
+    A column without any value is ``double``. Records longer than the header don't count.
+    """
+    records = csv_records(text)
+    header = next(records, [])
+    present, ranks = [0] * len(header), [0] * len(header)
+    for fields in records:
+        if len(fields) > len(header):
+            continue
+        for i, value in enumerate(fields):
+            if value not in tokens:
+                present[i] += 1
+                if ranks[i] < 2:
+                    ranks[i] = max(ranks[i], _type_rank(value))
+    return [(name, TYPES[rank] if n else "double", n) for name, rank, n in zip(header, ranks, present)]
+
+
+def infer_columns(payloads: DataFrame) -> DataFrame:
+    """(file_id, kind, content) rows -> one row per column of each file's header, with the type of its values."""
+
+    def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for file_id, kind, content in zip(pdf["file_id"], pdf["kind"], pdf["content"], strict=True):
+                out = [(file_id, kind, name, i, t, n) for i, (name, t, n) in enumerate(column_types(_decode(content)), 1)]
+                yield pd.DataFrame(out, columns=["file_id", "kind", "column", "position", "inferred_type", "n_values"])
+
+    schema = "file_id long, kind string, column string, position int, inferred_type string, n_values long"
+    return payloads.select("file_id", "kind", "content").repartition("file_id").mapInPandas(infer, schema)
+
+
 def header_line(content: F.Column, head_bytes: int = 65536) -> F.Column:
     """The first line of a payload, without byte-order mark or line end."""
     head = F.substring(content, 1, head_bytes).cast("string")

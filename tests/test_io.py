@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recinto.plans import cinemas, classify, files, landing, publish, venues
 from recinto.sources import landing as land
-from recinto.sources.payloads import RECORD_COLUMNS, header_drift, parse_csv_text, parse_payload_rows
+from recinto.sources.payloads import RECORD_COLUMNS, column_types, header_drift, parse_csv_text, parse_payload_rows
 from recinto.streaming import jobs as streams
 from tests import golden
 from tests.conftest import tables, write_tables
@@ -272,3 +272,21 @@ def test_long_fields_and_lone_carriage_returns_stay_in_their_record():
 def test_landing_refuses_a_store_that_python_cannot_write_to():
     with pytest.raises(ValueError):
         land.write_atomically("s3a://bucket/cines/a.csv", b"x")
+
+
+def test_column_types_follow_the_files_own_header():
+    got = {name: (kind, n) for name, kind, n in column_types(DIRTY_CINES[1:])}
+    assert list(got)[0] == "COD_LOCALIDAD" and list(got)[-1] == "Observaciones"
+    assert got["COD_LOCALIDAD"] == ("bigint", 4) and got["pantallas"] == ("double", 3)
+    assert got["butacas"] == ("string", 3) and got["web"] == ("double", 0)
+    assert column_types("a,b\n9223372036854775807,9223372036854775808\n") == [("a", "bigint", 1), ("b", "double", 1)]
+    assert column_types("a,b\n-9223372036854775808," + "0" * 5000 + "7\n") == [("a", "bigint", 1), ("b", "bigint", 1)]
+    assert column_types("") == []
+
+
+def test_csv_scan_reports_every_pending_header(spark):
+    d = tables("sf0.01")
+    rows = landing.csv_scan(spark, d).collect()
+    pending = landing.pending_payloads(spark, d).select("file_id").collect()
+    assert {r.file_id for r in rows} == {r.file_id for r in pending}
+    assert {"fuente", "sector"} <= {r.column.lower() for r in rows if r.kind == "cines"}
