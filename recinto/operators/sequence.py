@@ -5,8 +5,9 @@ A global ``row_number()`` sends every row to one task, and
 Instead rows are cut into buckets of consecutive positions: ``(group keys,
 floor(position / bucket_rows))``. Per bucket a few statistics are taken
 from the narrow (keys, position) columns only: rows, distinct positions,
-lowest and highest position. A running sum over that small table (about
-rows / bucket_rows entries plus one per group) gives each bucket's offset.
+lowest and highest position. A running sum over that table (about
+rows / bucket_rows entries plus one per group), taken within sorted
+partitions and then across them, gives each bucket's offset.
 
 * When every bucket is dense (its positions are exactly lo..hi, once each,
   as they are for record positions in a file), a row's id is
@@ -44,15 +45,19 @@ def bucket_offsets(df: DataFrame, keys: list[str], position_col: str, bucket_row
         F.max("_seq_pos").alias("_seq_hi"),
     )
     dense = (F.col("_seq_n") == F.col("_seq_d")) & (F.col("_seq_hi") - F.col("_seq_lo") + 1 == F.col("_seq_n"))
-    # One row per bucket: small, so the running sum over it can run in one task.
+    # Buckets are summed within the partitions of a distributed sort; only one row per partition is summed in one task.
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_seq_bucket").asc_nulls_first()]
-    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return units.select(
+    placed = stage(units.orderBy(*order).withColumn("_seq_part", F.spark_partition_id()), "sequence-buckets")
+    earlier_parts = Window.orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("_seq_part").agg(F.sum("_seq_n").alias("_seq_part_n"))
+    parts = parts.select("_seq_part", F.coalesce(F.sum("_seq_part_n").over(earlier_parts), F.lit(0)).alias("_seq_before"))
+    before = Window.partitionBy("_seq_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return placed.join(parts, "_seq_part").select(
         *keys,
         "_seq_bucket",
         "_seq_lo",
         F.coalesce(dense, F.lit(False)).alias("_seq_dense"),
-        F.coalesce(F.sum("_seq_n").over(before), F.lit(0)).alias("_seq_offset"),
+        (F.col("_seq_before") + F.coalesce(F.sum("_seq_n").over(before), F.lit(0))).alias("_seq_offset"),
     )
 
 

@@ -152,6 +152,18 @@ def test_sequence_ids_are_gap_free_and_partition_independent(spark, positions):
     assert results[0] == results[1]
 
 
+def test_sequence_offsets_carry_over_between_sorted_partitions(spark):
+    data = [(g, p) for g in range(40) for p in range(1, 2 + g % 3)]
+    df = spark.createDataFrame(data, "g bigint, p bigint")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # otherwise a table this small is sorted in one partition
+    try:
+        out = with_sequence_id(df, ["g"], "p").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert [(r.g, r.p) for r in sorted(out, key=lambda r: r.id)] == data
+    assert sorted(r.id for r in out) == list(range(1, len(data) + 1))
+
+
 def test_venue_ids_follow_kind_file_position(spark):
     d = tables("sf0.001")
     out = venues.union_sources(spark, d)
