@@ -24,7 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructType
 
 from recinto.llm.columns import let, read_table, words_of
 from recinto.operators.sequence import with_global_position
@@ -34,6 +34,8 @@ from recinto.session import stage
 EDIT_WORDS = 8
 #: Marks the key of a line as it is, without a word left out.
 WHOLE = -1
+#: Lines that a task hands on at once, or those of one longer text.
+BATCH_LINES = 1 << 15
 
 #: Odd, so its powers have inverses modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -49,34 +51,60 @@ def _shared_words(n: int) -> int:
     return 1 << ((n - 1) // 2).bit_length() - 1
 
 
-def _ends(words: Column) -> Column:
+def _ends(words: list[bytes]) -> list[int]:
     """Hashes of the first and of the last words of a line.
 
     As many words are taken as the largest power of two that fits into the line
     twice, so lines of almost any two neighbouring lengths take equally many. Where
     the number changes, the longer line gives the shorter one's hashes as well.
     """
-
-    def pair(n: Column) -> Column:
-        take = F.pow(F.lit(2), F.floor(F.log2(n / 2))).cast("int")
-        return F.array(F.xxhash64(F.lit(0), F.slice(words, 1, take)), F.xxhash64(F.lit(1), F.slice(words, -take, take)))
-
-    size = F.size(words)
-    steps_up = size.bitwiseAND(size - 1) == 0
-    return F.when(size < EDIT_WORDS, F.array().cast("array<bigint>")).when(
-        steps_up & (size > EDIT_WORDS), F.concat(pair(size), pair(size - 1))
-    ).otherwise(pair(size))
+    n = len(words)
+    if n < EDIT_WORDS:
+        return []
+    out = []
+    for size in (n, n - 1) if n & (n - 1) == 0 and n > EDIT_WORDS else (n,):
+        take = 1 << (size // 2).bit_length() - 1
+        out += [xxhash.xxh64_intdigest(b" ".join(words[:take]), 0), xxhash.xxh64_intdigest(b" ".join(words[-take:]), 1)]
+    return out
 
 
 def _line_table(docs: DataFrame) -> DataFrame:
     """(place, hash, ends): every line that has words; places sort by document, then by line."""
-    lines = docs.select("doc_id", _document_key().alias("doc_key"), F.posexplode(F.split("text", "\n", -1)).alias("line", "body"))
-    marks = let(words_of(F.col("body")), lambda w: F.struct(F.size(w).alias("n"), F.xxhash64(w).alias("hash"), _ends(w).alias("ends")))
-    return (
-        lines.select(F.struct("doc_id", "doc_key", "line").alias("place"), marks.alias("m"))
-        .where("m.n > 0")
-        .select("place", "m.hash", "m.ends")
-    )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, numbers, hashes, ends, stops = [], [], [], [], [0]
+
+            def lines_so_far() -> pa.RecordBatch:
+                where = pa.array(rows, pa.int64())
+                marks = [pa.array(np.array(h, np.uint64).view(np.int64)) for h in (hashes, ends)]
+                columns = [
+                    batch.column("doc_id").take(where),
+                    batch.column("doc_key").take(where),
+                    pa.array(numbers, pa.int32()),
+                    marks[0],
+                    pa.ListArray.from_arrays(pa.array(stops, pa.int32()), marks[1]),
+                ]
+                return pa.RecordBatch.from_arrays(columns, ["doc_id", "doc_key", "line", "hash", "ends"])
+
+            for row, text in enumerate(batch.column("text")):
+                for number, line in enumerate((text.as_py() or "").encode("utf-8", "surrogatepass").split(b"\n")):
+                    # bytes.split() cuts at exactly the six ASCII blanks.
+                    words = line.split()
+                    if words:
+                        rows.append(row)
+                        numbers.append(number)
+                        hashes.append(xxhash.xxh64_intdigest(b" ".join(words)))
+                        ends += _ends(words)
+                        stops.append(len(ends))
+                if len(rows) >= BATCH_LINES:
+                    yield lines_so_far()
+                    rows, numbers, hashes, ends, stops = [], [], [], [], [0]
+            yield lines_so_far()
+
+    keyed = docs.select("doc_id", _document_key().alias("doc_key"), "text")
+    marks = StructType(keyed.schema.fields[:2]).add("line", IntegerType()).add("hash", LongType()).add("ends", ArrayType(LongType()))
+    return keyed.mapInArrow(cut, marks).select(F.struct("doc_id", "doc_key", "line").alias("place"), "hash", "ends")
 
 
 def _with_words(docs: DataFrame, places: DataFrame) -> DataFrame:
