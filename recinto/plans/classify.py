@@ -1,10 +1,8 @@
 """Category classifier: predict a venue's canonical category from its name and place.
 
-Canonical categories are the comparable category forms (see
-``category_variants``) that hold at least ``min_share`` of all records
-with a category; the set is computed by an aggregation and has at most
-``1 / min_share`` entries. Records whose category is missing or outside
-that set are the ones to predict.
+Canonical categories are all comparable category forms (see
+``category_variants``), rare ones included. Records whose category is
+missing are the ones to predict.
 
 Features are the word tokens of the name, locality and province, hashed
 into a fixed-width vector (no vocabulary to collect) and weighted by IDF;
@@ -18,14 +16,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recinto.functions.text import comparable_text, null_if_missing
 from recinto.sources.tables import KINDS, read_records
 from recinto.session import stage
 
-DEFAULT_MIN_SHARE = 0.005
 FEATURE_BITS = 18
 
 
@@ -48,12 +45,9 @@ def labelled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.withColumn("category_key", comparable_text("categoria"))
 
 
-def canonical_categories(rows: DataFrame, min_share: float = DEFAULT_MIN_SHARE) -> list[str]:
-    """Category forms holding at least ``min_share`` of the categorised records (at most 1/min_share)."""
-    counts = rows.where(F.col("category_key").isNotNull()).groupBy("category_key").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())  # over the distinct category forms only
-    keep = counts.withColumn("share", F.col("n") / total).where(F.col("share") >= min_share)
-    return sorted(r["category_key"] for r in keep.select("category_key").collect())
+def canonical_categories(rows: DataFrame) -> list[str]:
+    """All category forms; spellings that differ only in case or blanks share one. Rare ones count like others."""
+    return sorted(r["category_key"] for r in rows.where(F.col("category_key").isNotNull()).select("category_key").distinct().collect())
 
 
 def build_pipeline() -> Pipeline:
@@ -84,20 +78,20 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return to_name.transform(scored).withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
 
 
-def category_classifier(spark: SparkSession, tables_dir: str, min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
+def category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted canonical category for each record whose category is missing or not canonical."""
     rows = stage(labelled_records(spark, tables_dir), "classifier-rows")
-    canonical = canonical_categories(rows, min_share)
+    canonical = canonical_categories(rows)
     model = train(rows, canonical)
     odd = rows.where(F.col("category_key").isNull() | ~F.col("category_key").isin(*canonical))
     out = predict(model, odd.select("kind", "file_id", "src_row", "categoria", "text"))
     return out.select("kind", "file_id", "src_row", "categoria", "predicted_category", F.col("confidence").cast("double"))
 
 
-def held_out_accuracy(spark: SparkSession, tables_dir: str, min_share: float = DEFAULT_MIN_SHARE, seed: int = 7) -> float:
+def held_out_accuracy(spark: SparkSession, tables_dir: str, seed: int = 7) -> float:
     """Accuracy on a 20% split of the categorised records that the model did not see."""
     rows = labelled_records(spark, tables_dir)
-    canonical = canonical_categories(rows, min_share)
+    canonical = canonical_categories(rows)
     known = rows.where(F.col("category_key").isin(*canonical))
     train_rows, test_rows = known.randomSplit([0.8, 0.2], seed=seed)
     model = build_pipeline().fit(train_rows)

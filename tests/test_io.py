@@ -204,6 +204,8 @@ def test_classifier_beats_the_majority_class_on_held_out_rows(spark):
     majority = max(r["count"] for r in counts) / sum(r["count"] for r in counts)
     assert acc > majority and acc >= 0.75
     out = classify.category_classifier(spark, d)
+    assert "cine club" in canonical  # one record in 200 at most
+    assert out.where(F.col("categoria").isNotNull()).count() == 0
     assert out.count() > 0
     assert out.where(F.col("predicted_category").isin(*canonical)).count() == out.count()
 
