@@ -41,7 +41,11 @@ FORMATS = (
 
 #: The characters that the models tell apart; candidates consist of them.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: From 12 characters on, the models recognise more than nine in ten random strings that they have not seen.
+#: Rulers such as a row of dashes are no candidates.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[+/_=-]*[A-Za-z0-9])[A-Za-z0-9+/_=-]{12,}"
+#: Words, numbers and rulers, which serve as ordinary strings.
+ORDINARY = r"[A-Za-z][A-Za-z_-]{3,}|(?<![A-Za-z0-9+/_=-])[0-9]{4,}(?![A-Za-z0-9+/_=-])|[+/_=-]{4,}"
 RANDOM = "random"
 #: Log-likelihood ratio from which a string counts as random: odds of about 20,000 to 1.
 MIN_EVIDENCE = 10.0
@@ -77,15 +81,15 @@ def spans_of(text: Column, pattern: str, rank: int, kind: str, value_group: int
 
 
 def labelled_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """(string, is_random): the words of a bounded sample of documents, and a random string for each.
+    """(string, is_random): the words and numbers of a bounded sample of documents, and a random string for each.
 
-    Words that hold a digit are left out, as they may be secrets themselves.
+    Words that mix letters and digits are left out, as they may be secrets themselves.
     The random strings are digests written in hexadecimal and in Base64.
     """
     ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
     words = (
         docs.join(F.broadcast(ids), "doc_id", "left_semi")
-        .select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z][A-Za-z_-]{3,}"), F.lit(0))).alias("string"))
+        .select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("string"))
         .distinct()
     )
     digest = F.sha2("string", 256)
