@@ -24,6 +24,7 @@ import hashlib
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,8 @@ END_ID = 1
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words whose ids a worker keeps; when full, it starts anew.
 KEPT_WORDS = 1_000_000
+#: Words that are encoded at once, and bytes of text; both bound a task's memory.
+WORDS_AT_ONCE, TEXT_BYTES = 1 << 14, 1 << 22
 #: Ids that a reader unpacks at once, or those of one longer document.
 READ_IDS = 1 << 20
 
@@ -138,33 +141,51 @@ class WordEncoder:
     def __init__(self, vocabulary: str, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core already
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._end_id = end_id
-        self._kept: dict[str, list[int]] = {}
         self.bits = max(self._tokenizer.get_vocab_size() - 1, end_id).bit_length()
-
-    def _word_ids(self, words: list[str]) -> list[list[int]]:
-        if len(self._kept) >= KEPT_WORDS:
-            self._kept.clear()
-        new = [w for w in words if w not in self._kept]
-        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._kept.update(zip(new, (e.ids for e in found)))
-        return [self._kept[w] for w in words]
+        self._end_id = end_id
+        self._forget()
+
+    def _forget(self) -> None:
+        """Know no words but number 0, which stands for the end of a text."""
+        self._numbers: dict[str, int] = {}
+        self._ids, self._stops = np.array([self._end_id], np.uint32), np.array([0, 1])
+
+    def _numbered(self, words: list[str]) -> np.ndarray:
+        """The number of each word; new ones are encoded."""
+        if len(self._numbers) + len(words) > KEPT_WORDS:
+            self._forget()
+        new = [w for w in words if w not in self._numbers]
+        self._numbers.update(zip(new, range(len(self._stops) - 1, len(self._stops) - 1 + len(new))))
+        ids, lengths = [self._ids], []
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(new[at : at + WORDS_AT_ONCE], add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            lengths += map(len, found)
+        self._ids = np.concatenate(ids)
+        self._stops = np.append(self._stops, self._stops[-1] + np.cumsum(lengths, dtype=np.int64))
+        return np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, each text closed by the end id, and where each text ends."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = split.flatten().dictionary_encode()
-        by_word = [*self._word_ids(words.dictionary.to_pylist()), [self._end_id]]
-        lengths = np.fromiter(map(len, by_word), np.int64, len(by_word))
-        pool = np.fromiter((i for ids in by_word for i in ids), np.uint32, lengths.sum())
-        starts = np.cumsum(lengths) - lengths
+        order = self._numbered(words.dictionary.to_pylist())[words.indices.to_numpy()]
         last_words = np.cumsum(pc.list_value_length(split).to_numpy())
-        order = np.insert(words.indices.to_numpy().astype(np.int64), last_words, len(by_word) - 1)
-        stops = np.cumsum(lengths[order])
-        ids = pool[np.repeat(starts[order] - stops + lengths[order], lengths[order]) + np.arange(stops[-1] if len(stops) else 0)]
+        order = np.insert(order, last_words, 0)
+        starts, lengths = self._stops[order], self._stops[order + 1] - self._stops[order]
+        stops = np.cumsum(lengths)
+        ids = self._ids[np.repeat(starts - stops + lengths, lengths) + np.arange(lengths.sum())]
         return ids, stops[last_words + np.arange(len(texts))]
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in portions of about ``TEXT_BYTES``, at least one text."""
+    before = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()) // TEXT_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(before)) + 1).tolist(), batch.num_rows]
+    for start, stop in zip(cuts, cuts[1:]):
+        yield batch.slice(start, stop - start)
+
+
 _encoders: dict[tuple[str, int], WordEncoder] = {}
 
 
@@ -192,7 +213,8 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
+        portions = chain.from_iterable(map(_portions, batches))
+        first = next(portions, None)
         if first is None:
             return
         encoder, part, n_docs = _encoder(shared.value, end_id), TaskContext.get().partitionId(), 0
@@ -203,7 +225,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
                 ids, ends = encoder.encode(first.column("text"))
                 writer.add(pc.fill_null(first.column("doc_id"), NO_ID).to_numpy(), ids, ends)
                 n_docs += first.num_rows
-                first = next(batches, None)
+                first = next(portions, None)
             writer.close()
         yield pa.RecordBatch.from_pylist([{"part": part, "path": path, "n_docs": n_docs, "n_ids": writer.n_ids}])
 
