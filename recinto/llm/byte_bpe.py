@@ -17,7 +17,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain
@@ -30,8 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recinto.llm.columns import read_table
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
-#: The code points that Unicode calls white space.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+CLASS_PATTERNS = {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s"}
 #: Endings that form a slice with the apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Slices whose ids a worker keeps; when full, it starts anew.
@@ -43,10 +41,18 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 @cache
 def class_table() -> np.ndarray:
-    """The class of every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8, 0x110000)
-    table[WHITE_SPACE] = SPACE
+    """The class of every code point, as the tokenizer library's own patterns tell it.
+
+    Unicode tables differ between versions, so Python's can't serve here. With a
+    vocabulary of single bytes, the library returns exactly the bytes of what a
+    pattern matches.
+    """
+    table = np.zeros(0x110000, np.uint8)
+    everything = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    octets = {bytes([b]): b for b in range(256)}
+    for kind, pattern in CLASS_PATTERNS.items():
+        found = tiktoken.Encoding("classes", pat_str=pattern, mergeable_ranks=octets, special_tokens={}).encode_ordinary(everything)
+        table[np.frombuffer(bytes(found).decode().encode("utf-32-le"), "<u4")] = kind
     return table
 
 
@@ -75,13 +81,23 @@ def slice_starts(text: str) -> np.ndarray:
 
 
 def slice_of_each_point(text: str) -> np.ndarray:
-    """For every code point of ``text``, where its slice starts: the running maximum of the starts."""
+    """For every code point of ``text``, where its slice starts.
+
+    A point either starts a slice or carries the current one on. Such transitions
+    compose to the later start of the two, so a running maximum applies them all.
+    """
     starts = np.zeros(len(text), np.int64)
     at = slice_starts(text)
     starts[at] = at
     return np.maximum.accumulate(starts)
 
 
+def slice_ends(text: str) -> list[int]:
+    """The positions at which the slices of ``text`` end."""
+    owner = slice_of_each_point(text)
+    return [*(np.flatnonzero(owner[1:] != owner[:-1]) + 1).tolist(), len(text)]
+
+
 class Codec:
     """Encodes and decodes texts by a table of token ranks."""
 
@@ -98,9 +114,8 @@ class Codec:
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``."""
         kept, merge = self._kept, self._merge
-        cuts = [*slice_starts(text).tolist(), len(text)]
-        parts = []
-        for a, b in zip(cuts, cuts[1:]):
+        parts, a = [], 0
+        for b in slice_ends(text):
             piece = text[a:b]
             ids = kept.get(piece)
             if ids is None:
@@ -110,6 +125,7 @@ class Codec:
                 if b - a <= 64:
                     kept[piece] = ids
             parts.append(ids)
+            a = b
         return np.fromiter(chain.from_iterable(parts), "<u4")
 
     def offsets(self, ids: np.ndarray) -> np.ndarray:

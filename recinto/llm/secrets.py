@@ -52,32 +52,47 @@ MIN_EVIDENCE = 10.0
 #: Documents whose words serve as ordinary identifiers; those with the smallest hashed ids are taken.
 SAMPLE_DOCS = 500
 
-SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
+SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string,found:string>>"
 
 
 def spans_of(text: Column, pattern: str, rank: int, kind: str, value_group: int = 0, least: int = 0) -> Column:
-    """The matches of ``pattern`` as (start, rank, end, kind), in code points, end exclusive.
+    """The matches of ``pattern`` as (start, rank, end, kind, found), in code points, end exclusive.
 
     The pieces between matches give the offsets, since a built-in function
-    returns the matches but not their positions.
+    returns the matches but not their positions. Adding an entry copies an array,
+    so the offsets are summed in chunks: a text with four times the matches takes
+    eight times the copying, not sixteen times.
     """
+    size = lambda part: F.length(part["gap"]) + F.coalesce(F.length(part["found"]), F.lit(0))
 
     def located(found: Column) -> Column:
         gaps = F.split(text, pattern, -1)
         values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
-        parts = F.arrays_zip(found.alias("found"), gaps.alias("gap"), values.alias("value"))
-        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("spans"))
+        return let(F.arrays_zip(found.alias("found"), gaps.alias("gap"), values.alias("value")), in_chunks)
+
+    def in_chunks(parts: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        chunks = F.transform(F.sequence(F.lit(1), F.size(parts), width), lambda at: F.slice(parts, at, width))
+        return let(chunks, spans_in)
+
+    def spans_in(chunks: Column) -> Column:
+        sizes = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), lambda total, part: total + size(part)))
+        begins = F.aggregate(sizes, F.array(F.lit(0)), lambda acc, n: F.concat(acc, F.array(F.element_at(acc, -1) + n)))
+        return F.flatten(F.zip_with(chunks, F.slice(begins, 1, F.size(chunks)), spans_from))
+
+    def spans_from(chunk: Column, begin: Column) -> Column:
+        start = F.struct(begin.cast("long").alias("at"), F.array().cast(SPAN).alias("spans"))
 
         def step(acc: Column, part: Column) -> Column:
-            begin = acc["at"] + F.length(part["gap"])
-            end = begin + F.length(part["found"])
-            span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
+            at = acc["at"] + F.length(part["gap"])
+            end = at + F.length(part["found"])
+            span = F.struct(at.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), part["found"].alias("found"))
             kept = F.when(F.length(part["value"]) >= least, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"])
             return F.struct(F.coalesce(end, acc["at"]).alias("at"), kept.alias("spans"))
 
-        return F.when(F.size(found) > 0, F.aggregate(parts, start, step)["spans"]).otherwise(F.array().cast(SPAN))
+        return F.aggregate(chunk, start, step)["spans"]
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda f: F.when(F.size(f) > 0, located(f)).otherwise(F.array().cast(SPAN)))
 
 
 def labelled_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
@@ -140,16 +155,19 @@ def find_secrets(docs: DataFrame, ratios: list[float], min_evidence: float = MIN
     NULL texts count as empty and have no spans. Every row of ``docs`` gives
     one row; extra columns are ignored.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    found = [spans_of(text, f.pattern, rank, f.kind, f.group, f.least) for rank, f in enumerate(FORMATS)]
-    based = docs.select("doc_id", text.alias("text"), F.array_sort(F.concat(*found)).alias("base"))
-    body = F.col("text")
-    likely = F.filter(
-        spans_of(body, CANDIDATE, len(FORMATS), RANDOM),
-        lambda s: (evidence(body.substr(s["start"].cast("int") + 1, (s["end"] - s["start"]).cast("int")), ratios) >= min_evidence)
-        & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
-    )
-    return based.select("doc_id", "base", likely.alias("added"))
+
+    def random_looking(text: Column, base: Column) -> Column:
+        return F.filter(
+            spans_of(text, CANDIDATE, len(FORMATS), RANDOM),
+            lambda s: (evidence(s["found"], ratios) >= min_evidence) & ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
+        )
+
+    def both(text: Column) -> Column:
+        based = F.array_sort(F.concat(*[spans_of(text, f.pattern, rank, f.kind, f.group, f.least) for rank, f in enumerate(FORMATS)]))
+        return let(based, lambda base: F.struct(base.alias("base"), random_looking(text, base).alias("added")))
+
+    found = docs.select("doc_id", let(F.coalesce("text", F.lit("")), both).alias("found"))
+    return found.select("doc_id", "found.base", "found.added")
 
 
 def joined(spans: Column) -> Column:
