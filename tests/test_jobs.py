@@ -80,10 +80,32 @@ def test_refresh_refuses_bad_rows_and_keeps_old_tables(spark, golden_dir, tmp_pa
     )
     bad_dir = write_tables(spark, str(tmp_path), t)
     with pytest.raises(ConstraintViolation) as err:
-        publish.refresh_all(spark, bad_dir, database=db)
+        publish.refresh_tables(spark, publish.current_records(spark, bad_dir), db)
     assert err.value.counts["null_nombre"] == 1 and err.value.counts["too_long"] == 1 and err.value.counts["bad_code"] == 1
     assert "null_nombre" in str(err.value)
     assert spark.table(f"{db}.espacios_culturales").orderBy("id").collect() == before
+    # The whole job publishes what keeps the rules; ids stay those among all rows.
+    after = publish.refresh_all(spark, bad_dir, database=db).orderBy("id").collect()
+    assert [r["id"] for r in after] == sorted({r["id"] for r in before} - {1, 2, 3})
+
+
+def test_a_refresh_that_stops_between_writes_leaves_all_old_tables(spark, golden_dir, monkeypatch):
+    db = catalog.new_database(spark, "t_stop")
+    publish.refresh_all(spark, golden_dir, database=db)
+    names = list(catalog.PUBLISHED)
+    before = [sorted(map(str, spark.table(f"{db}.{n}").collect())) for n in names]
+    write, written = catalog.append_rows, []
+
+    def stop_at_the_last(spark, df, target):
+        if len(written) == 2:
+            raise OSError("storage is gone")
+        written.append(target)
+        write(spark, df.limit(1), target)
+
+    monkeypatch.setattr(catalog, "append_rows", stop_at_the_last)
+    with pytest.raises(OSError):
+        publish.refresh_all(spark, golden_dir, database=db)
+    assert [sorted(map(str, spark.table(f"{db}.{n}").collect())) for n in names] == before
 
 
 def test_trailing_spaces_do_not_count_toward_the_length_limit(spark):
@@ -109,8 +131,13 @@ def test_table_roundtrip_returns_the_venue_table(spark, golden_dir):
     assert back == venues.venues(spark, golden_dir).orderBy("id").collect()
 
 
-def test_table_roundtrip_refuses_rows_that_break_rules(spark):
-    assert publish.table_roundtrip(spark, tables("sf0.001")).count() == 0
+def test_a_refused_write_leaves_the_stored_table(spark):
+    db = catalog.new_database(spark, "t_roundtrip")
+    first = publish.table_roundtrip(spark, tables("sf0.001"), database=db).count()
+    rows = spark.table(f"{db}.espacios_culturales").withColumn("bad_codes", F.when(F.col("id") % 2 == 0, 1).otherwise(0))
+    with pytest.raises(ConstraintViolation):
+        publish.store_rows(spark, rows, f"{db}.espacios_culturales")
+    assert 0 < spark.table(f"{db}.espacios_culturales").count() == first
 
 
 def test_quarantine_and_load_partition_all_rows(spark):
