@@ -4,7 +4,7 @@
 
 Without ``--out`` the first rows are printed; with it the result is written
 as Parquet. ``--database`` names the catalog database for jobs that publish
-tables (refresh_all, refresh_from_feeds, load_with_quarantine).
+tables (refresh_all, refresh_from_feeds, load_with_quarantine, ingest_pending).
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from recinto.plans import cinemas, contacts, files, history, indicators, landing, localities, publish, quality, venues
+from recinto.plans import cinemas, contacts, files, history, indicators, ingest, landing, localities, publish, quality, venues
 from recinto.plans.refresh import refresh_from_feeds
 from recinto.session import build_session
 
@@ -40,6 +40,7 @@ PUBLISHING = {
     "refresh_all": publish.refresh_all,
     "refresh_from_feeds": refresh_from_feeds,
     "load_with_quarantine": publish.load_with_quarantine,
+    "ingest_pending": ingest.ingest_pending,
 }
 
 

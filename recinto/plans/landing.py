@@ -56,8 +56,8 @@ def pending_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_payload_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of every pending payload, with its parse status, materialised once."""
-    return stage(parse_payload_rows(pending_payloads(spark, tables_dir)), "parsed-payloads")
+    """Every record of every pending payload, with its parse status; parsed once."""
+    return parse_payload_rows(pending_payloads(spark, tables_dir))
 
 
 def parse_payloads(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -93,8 +93,9 @@ SCHEMA_DRIFT_SQL = f"""WITH h AS (SELECT p.file_id, l.kind, string_split({_HEADE
     CASE l.kind WHEN 'museos' THEN {_canon_list('museos')} WHEN 'cines' THEN {_canon_list('cines')}
       ELSE {_canon_list('bibliotecas')} END AS canon
   FROM payloads p JOIN landed_files l ON p.file_id = l.file_id WHERE l.http_status = 200 AND octet_length(p.content) > 0),
-d AS (SELECT file_id, kind, list_filter(canon, lambda x: NOT list_contains(header, x)) AS missing,
+d AS (SELECT file_id, kind, header, canon, list_filter(canon, lambda x: NOT list_contains(header, x)) AS missing,
     list_filter(header, lambda x: NOT list_contains(canon, x)) AS extra FROM h)
 SELECT file_id, kind, array_to_string(missing, ',') AS missing, array_to_string(extra, ',') AS extra,
-  list_sort(list_distinct(list_transform(missing, lambda x: lower(x)))) = list_sort(list_distinct(list_transform(extra, lambda x: lower(x)))) AS case_only
+  list_has_all(list_transform(header, lambda x: lower(x)), list_transform(missing, lambda x: lower(x)))
+    AND list_has_all(list_transform(canon, lambda x: lower(x)), list_transform(extra, lambda x: lower(x))) AS case_only
 FROM d"""

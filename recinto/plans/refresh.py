@@ -29,7 +29,7 @@ from recinto.plans.publish import refresh_tables
 from recinto.session import stage, work_dir
 from recinto.sources import catalog
 from recinto.sources.landing import FetchFn, fetch_manifest, land_payloads
-from recinto.sources.payloads import HEADER_MAP, parse_payload_rows
+from recinto.sources.payloads import output_column, parse_payload_rows
 from recinto.sources.tables import read_table
 
 
@@ -45,8 +45,7 @@ def records_by_kind(parsed: DataFrame) -> dict[str, DataFrame]:
     """Parsed records (one shared column set) back in each kind's record-table layout."""
     out = {}
     for kind, spec in SPECS.items():
-        mapping = HEADER_MAP[kind]
-        cols = [F.col(mapping[h]).alias(h) if h in mapping else F.lit(None).cast("string").alias(h) for h in spec.header]
+        cols = [(F.col(c) if (c := output_column(h)) else F.lit(None).cast("string")).alias(h) for h in spec.header]
         out[kind] = parsed.where(F.col("kind") == kind).select("file_id", "src_row", *cols)
     return out
 
@@ -98,7 +97,7 @@ def refresh_from_feeds(
         .select(_plain_path(F.col("path")).alias("plain"), "content")
     )
     files = receipts.select("file_id", "kind", _plain_path(F.col("path")).alias("plain"))
-    parsed = stage(parse_payload_rows(landed.join(files, "plain").select("file_id", "kind", "content")), "refresh-parsed")
+    parsed = parse_payload_rows(landed.join(files, "plain").select("file_id", "kind", "content"))
     parsed.where(F.col("status") != "ok").select("file_id", "kind", "src_row", "n_fields", "status").write.mode("overwrite").parquet(
         work_dir(spark, "refresh-quarantine") + "/quarantine"
     )

@@ -1,14 +1,12 @@
 """Parsing landed CSV payloads into text records.
 
-A payload is one whole CSV file held in a row. Quoted fields may contain
-newlines, so a file cannot be split at arbitrary byte offsets; each file is
-parsed by one task with Python's ``csv`` module inside ``mapInPandas``,
-and records leave the task in Arrow batches of bounded size. Spark spreads
-the files over tasks by hashing ``file_id``.
+A payload is one whole CSV file held in a row. Files are cut at record ends (see
+:mod:`recinto.sources.segments`) and the segments parsed in parallel with Python's
+``csv`` module; records leave a task in batches of bounded size.
 
 Records come out under one set of column names (the cinema header plus
-phone and mail); each kind's headers are matched ignoring case and mapped
-onto it. A record with more fields than the header is not padded or cut:
+phone and mail). Each header fills the column of its name, ignoring case; a few
+more names are known. A record with more fields than the header is not padded or cut:
 it is returned with ``status = 'too_many_fields'`` so the caller can
 quarantine it.
 """
@@ -21,12 +19,14 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recinto.functions.text import MISSING_TOKENS
 from recinto.operators.conform import SPECS
+from recinto.session import stage
+from recinto.sources.segments import BLOCK_BYTES, csv_segments
 
 # Output record columns, in order.
 RECORD_COLUMNS = (
@@ -48,41 +48,22 @@ RECORD_COLUMNS = (
     "espacio_incaa",
 )
 
-# Per kind: source header name -> output column. Headers not listed are dropped.
-HEADER_MAP = {
-    "museos": {
-        "Cod_Loc": "cod_localidad",
-        "IdProvincia": "id_provincia",
-        "IdDepartamento": "id_departamento",
-        "categoria": "categoria",
-        "provincia": "provincia",
-        "localidad": "localidad",
-        "nombre": "nombre",
-        "direccion": "direccion",
-        "CP": "cp",
-        "cod_area": "cod_area",
-        "telefono": "telefono",
-        "Mail": "mail",
-        "Web": "web",
-    },
-    "cines": {c: c for c in SPECS["cines"].header if c in RECORD_COLUMNS},
-    "bibliotecas": {
-        "cod_localidad": "cod_localidad",
-        "id_provincia": "id_provincia",
-        "id_departamento": "id_departamento",
-        "categoria": "categoria",
-        "provincia": "provincia",
-        "localidad": "localidad",
-        "nombre": "nombre",
-        "domicilio": "direccion",
-        "cp": "cp",
-        "cod_tel": "cod_area",
-        "telefono": "telefono",
-        "mail": "mail",
-        "web": "web",
-    },
+# Header names, in lower case, that fill an output column of another name.
+OTHER_NAMES = {
+    "cod_loc": "cod_localidad",
+    "idprovincia": "id_provincia",
+    "iddepartamento": "id_departamento",
+    "domicilio": "direccion",
+    "cod_tel": "cod_area",
 }
 
+
+def output_column(header: str) -> str | None:
+    """The output column that a header fills, or None."""
+    name = OTHER_NAMES.get(header.lower(), header.lower())
+    return name if name in RECORD_COLUMNS else None
+
+
 PARSED_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType(), False),
@@ -115,17 +96,16 @@ def csv_records(text: str) -> Iterator[list[str]]:
             yield [v.replace(lone, "\r") for v in fields] if found else fields
 
 
-def parse_csv_text(text: str, kind: str, tokens: frozenset[str] = _TOKENS) -> Iterator[tuple[int, list[str | None], str, int]]:
+def parse_csv_text(text: str, tokens: frozenset[str] = _TOKENS) -> Iterator[tuple[int, list[str | None], str, int]]:
     """Yield (src_row, values in RECORD_COLUMNS order, status, field count) per record."""
     header = None
-    mapping = {k.lower(): v for k, v in HEADER_MAP[kind].items()}
     positions: list[tuple[int, int]] = []
     src_row = 0
     for fields in csv_records(text):
         if header is None:
             header = fields
-            index = {c: i for i, c in enumerate(RECORD_COLUMNS)}
-            positions = [(i, index[mapping[h.lower()]]) for i, h in enumerate(header) if h.lower() in mapping]
+            filled = [(i, output_column(name)) for i, name in enumerate(header)]
+            positions = [(i, RECORD_COLUMNS.index(column)) for i, column in filled if column]
             continue
         src_row += 1
         values: list[str | None] = [None] * len(RECORD_COLUMNS)
@@ -139,12 +119,12 @@ def parse_csv_text(text: str, kind: str, tokens: frozenset[str] = _TOKENS) -> It
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [f.name for f in PARSED_SCHEMA.fields]
+    cols = ["segment", *(f.name for f in PARSED_SCHEMA.fields)]
     for pdf in batches:
-        for file_id, kind, content in zip(pdf["file_id"], pdf["kind"], pdf["content"], strict=True):
+        for file_id, kind, segment, content in zip(pdf["file_id"], pdf["kind"], pdf["segment"], pdf["content"], strict=True):
             out: list[list] = []
-            for src_row, values, status, n in parse_csv_text(_decode(content), kind):
-                out.append([int(file_id), kind, src_row, *values, status, n])
+            for src_row, values, status, n in parse_csv_text(_decode(content)):
+                out.append([segment, int(file_id), kind, src_row, *values, status, n])
                 if len(out) >= BATCH_RECORDS:
                     yield pd.DataFrame(out, columns=cols)
                     out = []
@@ -152,15 +132,18 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(out, columns=cols)
 
 
-def parse_payload_rows(payloads: DataFrame, partitions: int | None = None) -> DataFrame:
+def parse_payload_rows(payloads: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(file_id, kind, content) rows -> one row per CSV record, with a status column.
 
-    Files are hash-partitioned by ``file_id`` first, so large files do not
-    pile into the input split they happened to be stored in.
+    Segments number their records from 1; the parsed records are written once, and each
+    one's place in its file follows from the number of records in the segments before.
     """
-    src = payloads.select("file_id", "kind", "content")
-    src = src.repartition(partitions, "file_id") if partitions else src.repartition("file_id")
-    return src.mapInPandas(_parse_batches, PARSED_SCHEMA)
+    segments = csv_segments(payloads.select("file_id", "kind", "content"), block_bytes)
+    parsed = stage(segments.mapInPandas(_parse_batches, T.StructType([T.StructField("segment", T.IntegerType()), *PARSED_SCHEMA.fields])), "parsed-segments")
+    sizes = parsed.groupBy("file_id", "segment").agg(F.max("src_row").alias("n"))
+    earlier = Window.partitionBy("file_id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("file_id", "segment", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    return parsed.join(offsets, ["file_id", "segment"]).withColumn("src_row", F.col("src_row") + F.col("offset")).select(PARSED_SCHEMA.names)
 
 
 TYPES = ("bigint", "double", "string")
@@ -177,10 +160,10 @@ def _type_rank(value: str) -> int:
     return 0 if fits else 1
 
 
-def column_types(text: str, tokens: frozenset[str] = _TOKENS) -> list[tuple[str, str, int]]:
-    """(name, type, present values) of each column in a CSV file's own header, in file order.
+def column_ranks(text: str, tokens: frozenset[str] = _TOKENS) -> list[tuple[str, int, int]]:
+    """(name, place of the type in ``TYPES``, present values) of each column in a CSV file's own header, in file order.
 
-    A column without any value is ``double``. Records longer than the header don't count.
+    Records longer than the header don't count.
     """
     records = csv_records(text)
     header = next(records, [])
@@ -193,20 +176,26 @@ def column_types(text: str, tokens: frozenset[str] = _TOKENS) -> list[tuple[str,
                 present[i] += 1
                 if ranks[i] < 2:
                     ranks[i] = max(ranks[i], _type_rank(value))
-    return [(name, TYPES[rank] if n else "double", n) for name, rank, n in zip(header, ranks, present)]
+    return list(zip(header, ranks, present))
 
 
-def infer_columns(payloads: DataFrame) -> DataFrame:
-    """(file_id, kind, content) rows -> one row per column of each file's header, with the type of its values."""
+def infer_columns(payloads: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """(file_id, kind, content) rows -> one row per column of each file's header, with the type of its values.
+
+    The type of a column is the widest that any segment of the file needs; one without any value is ``double``.
+    """
 
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for file_id, kind, content in zip(pdf["file_id"], pdf["kind"], pdf["content"], strict=True):
-                out = [(file_id, kind, name, i, t, n) for i, (name, t, n) in enumerate(column_types(_decode(content)), 1)]
-                yield pd.DataFrame(out, columns=["file_id", "kind", "column", "position", "inferred_type", "n_values"])
+                out = [(file_id, kind, name, i, rank, n) for i, (name, rank, n) in enumerate(column_ranks(_decode(content)), 1)]
+                yield pd.DataFrame(out, columns=["file_id", "kind", "column", "position", "rank", "n_values"])
 
-    schema = "file_id long, kind string, column string, position int, inferred_type string, n_values long"
-    return payloads.select("file_id", "kind", "content").repartition("file_id").mapInPandas(infer, schema)
+    segments = csv_segments(payloads.select("file_id", "kind", "content"), block_bytes)
+    found = segments.mapInPandas(infer, "file_id long, kind string, column string, position int, rank int, n_values long")
+    merged = found.groupBy("file_id", "kind", "column", "position").agg(F.max("rank").alias("rank"), F.sum("n_values").alias("n_values"))
+    kind = F.when(F.col("n_values") == 0, F.lit("double")).otherwise(F.get(F.array(*map(F.lit, TYPES)), F.col("rank")))
+    return merged.select("file_id", "kind", "column", "position", kind.alias("inferred_type"), "n_values")
 
 
 def header_line(content: F.Column, head_bytes: int = 65536) -> F.Column:
@@ -233,13 +222,14 @@ def header_drift(payloads: DataFrame) -> DataFrame:
     missing = F.filter("canon", lambda x: ~F.array_contains(F.col("header"), x))
     extra = F.filter("header", lambda x: ~F.array_contains(F.col("canon"), x))
 
-    def lower_sorted(a: F.Column) -> F.Column:
-        return F.array_sort(F.array_distinct(F.transform(a, lambda x: F.lower(x))))
+    def known(names: F.Column, among: str) -> F.Column:
+        lower = F.transform(among, lambda x: F.lower(x))
+        return F.forall(names, lambda x: F.array_contains(lower, F.lower(x)))
 
     return h.select(
         "file_id",
         "kind",
         F.array_join(missing, ",").alias("missing"),
         F.array_join(extra, ",").alias("extra"),
-        (lower_sorted(missing) == lower_sorted(extra)).alias("case_only"),
+        (known(missing, "header") & known(extra, "canon")).alias("case_only"),
     )

@@ -7,9 +7,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from recinto.plans import cinemas, classify, files, landing, publish, venues
+from recinto.operators.conform import SPECS
+from recinto.plans import cinemas, classify, files, ingest, landing, publish, venues
+from recinto.sources import catalog
 from recinto.sources import landing as land
-from recinto.sources.payloads import RECORD_COLUMNS, column_types, header_drift, parse_csv_text, parse_payload_rows
+from recinto.sources.payloads import TYPES, RECORD_COLUMNS, column_ranks, header_drift, infer_columns, parse_csv_text, parse_payload_rows
+from recinto.sources.segments import csv_segments
 from recinto.streaming import jobs as streams
 from tests import golden
 from tests.conftest import tables, write_tables
@@ -31,7 +34,7 @@ DIRTY_CINES = (
 
 def test_parse_csv_handles_publisher_dirt():
     text = DIRTY_CINES[1:]  # the reader drops the byte-order mark before parsing
-    out = list(parse_csv_text(text, "cines"))
+    out = list(parse_csv_text(text))
     assert [(r[0], r[2]) for r in out] == [(1, "ok"), (2, "ok"), (3, "ok"), (4, "too_many_fields"), (5, "ok")]
     rec = {r[0]: dict(zip(RECORD_COLUMNS, r[1], strict=True)) for r in out}
     assert rec[1]["nombre"] == 'Cine "Sol", sala 1' and rec[1]["cp"] == "0440" and rec[1]["espacio_incaa"] == " Si"
@@ -48,7 +51,7 @@ def test_parse_payload_rows_and_header_drift(spark):
     payloads = spark.createDataFrame(
         [(11, "cines", DIRTY_CINES.encode()), (12, "museos", museos), (13, "bibliotecas", bib)], "file_id bigint, kind string, content binary"
     )
-    parsed = parse_payload_rows(payloads, partitions=3).collect()
+    parsed = parse_payload_rows(payloads).collect()
     by_file = {}
     for r in parsed:
         by_file.setdefault(r.file_id, []).append(r)
@@ -59,6 +62,8 @@ def test_parse_payload_rows_and_header_drift(spark):
     assert drift[11].extra == "COD_LOCALIDAD,Observaciones" and drift[11].missing == "cod_localidad" and not drift[11].case_only
     assert drift[12].case_only and drift[12].missing.startswith("Cod_Loc")
     assert (drift[13].missing, drift[13].extra, drift[13].case_only) == ("web", "", False)
+    both = spark.createDataFrame([(1, "museos", (",".join(SPECS["museos"].header) + ",mail\n").encode())], payloads.schema)
+    assert tuple(header_drift(both).first())[2:] == ("", "mail", True)
 
 
 def test_parse_payloads_job_quarantines_long_rows(spark, scratch):
@@ -229,7 +234,6 @@ def _feed_files(spark, scratch, reachable=True):
 
 def test_refresh_from_feeds_end_to_end(spark, scratch):
     from recinto.plans.refresh import refresh_from_feeds
-    from recinto.sources import catalog
 
     d = _feed_files(spark, scratch)
     root = os.path.join(scratch, "landing")
@@ -245,7 +249,6 @@ def test_refresh_from_feeds_end_to_end(spark, scratch):
 
 def test_refresh_from_feeds_publishes_nothing_when_a_feed_fails(spark, scratch):
     from recinto.plans.refresh import FeedsUnavailable, refresh_from_feeds
-    from recinto.sources import catalog
 
     d = _feed_files(spark, scratch, reachable=False)
     db = catalog.new_database(spark, "t_feeds_fail")
@@ -267,7 +270,7 @@ def test_command_line_writes_a_job_result(spark, scratch):
 def test_long_fields_and_lone_carriage_returns_stay_in_their_record():
     long = "x" * 200_000
     text = f'nombre,provincia\r\n"{long}",a\rb\nn2,p2\n'
-    got = [(values[RECORD_COLUMNS.index("nombre")], values[RECORD_COLUMNS.index("provincia")]) for _, values, _, _ in parse_csv_text(text, "museos")]
+    got = [(values[RECORD_COLUMNS.index("nombre")], values[RECORD_COLUMNS.index("provincia")]) for _, values, _, _ in parse_csv_text(text)]
     assert got == [(long, "a\rb"), ("n2", "p2")]
 
 
@@ -277,13 +280,43 @@ def test_landing_refuses_a_store_that_python_cannot_write_to():
 
 
 def test_column_types_follow_the_files_own_header():
-    got = {name: (kind, n) for name, kind, n in column_types(DIRTY_CINES[1:])}
+    types = lambda text: [(name, TYPES[rank], n) for name, rank, n in column_ranks(text)]
+    got = {name: (kind, n) for name, kind, n in types(DIRTY_CINES[1:])}
     assert list(got)[0] == "COD_LOCALIDAD" and list(got)[-1] == "Observaciones"
     assert got["COD_LOCALIDAD"] == ("bigint", 4) and got["pantallas"] == ("double", 3)
-    assert got["butacas"] == ("string", 3) and got["web"] == ("double", 0)
-    assert column_types("a,b\n9223372036854775807,9223372036854775808\n") == [("a", "bigint", 1), ("b", "double", 1)]
-    assert column_types("a,b\n-9223372036854775808," + "0" * 5000 + "7\n") == [("a", "bigint", 1), ("b", "bigint", 1)]
-    assert column_types("") == []
+    assert got["butacas"] == ("string", 3) and got["web"][1] == 0
+    assert types("a,b\n9223372036854775807,9223372036854775808\n") == [("a", "bigint", 1), ("b", "double", 1)]
+    assert types("a,b\n-9223372036854775808," + "0" * 5000 + "7\n") == [("a", "bigint", 1), ("b", "bigint", 1)]
+    assert types("") == []
+
+
+# Made-up files: dirty ones of every kind, and one with quotes inside plain fields.
+CUT_FILES = {
+    1: DIRTY_CINES,
+    2: golden.MUSEOS_CSV,
+    3: "\r\n\nnombre,telefono,Mail\r\n" + '"a ""b"", ""c""\r\nd",1,x\n' * 40 + '""\n\n"",2,"\n\n"\n\r\n' * 20,
+    4: 'nombre,web\n5" disk,x\n"a\nb",y\n' * 20,
+    5: "nombre",
+    6: "nombre,web\n",
+    7: '"nombre","web"\n"unclosed\n\nx,y\nz',
+    8: "\n",
+}
+
+
+@pytest.mark.parametrize("block_bytes", [7, 64, 500])
+def test_files_cut_into_segments_give_the_same_records(spark, block_bytes):
+    rows = [(i, "cines", text.encode()) for i, text in CUT_FILES.items()]
+    payloads = spark.createDataFrame(rows, "file_id bigint, kind string, content binary")
+    if block_bytes == 64:
+        cut = {r["file_id"]: r["n"] for r in csv_segments(payloads, 64).groupBy("file_id").agg(F.count("*").alias("n")).collect()}
+        assert cut[3] > 10 and cut[4] == 1 and set(cut) == set(CUT_FILES)
+        types = {(r["file_id"], r["column"], r["position"]): (r["inferred_type"], r["n_values"]) for r in infer_columns(payloads, 64).collect()}
+        whole = {i: column_ranks(text.removeprefix("\ufeff")) for i, text in CUT_FILES.items()}
+        assert types == {(i, name, k): (TYPES[rank] if n else "double", n) for i, c in whole.items() for k, (name, rank, n) in enumerate(c, 1)}
+    got = sorted((r["file_id"], r["src_row"], *[r[c] for c in RECORD_COLUMNS], r["status"], r["n_fields"]) for r in parse_payload_rows(payloads, block_bytes).collect())
+    want = [(i, n, *values, status, size) for i, text in CUT_FILES.items() for n, values, status, size in parse_csv_text(text.removeprefix("\ufeff"))]
+    assert [r[:2] for r in got] == [r[:2] for r in want] and got == want
+    assert {r[RECORD_COLUMNS.index("telefono") + 2] for r in got if r[0] == 3} >= {"1", "2"}  # also in a cinema file
 
 
 def test_csv_scan_reports_every_pending_header(spark):
@@ -292,3 +325,48 @@ def test_csv_scan_reports_every_pending_header(spark):
     pending = landing.pending_payloads(spark, d).select("file_id").collect()
     assert {r.file_id for r in rows} == {r.file_id for r in pending}
     assert {"fuente", "sector"} <= {r.column.lower() for r in rows if r.kind == "cines"}
+
+
+def _pending_tables(spark, folder):
+    """Made-up pending files: a dirty one, one of bad records only, an error page, an empty and an HTML one."""
+    t = golden.golden_tables(spark)
+    first = t["landed_files"].first()
+    contents = {
+        20: ("cines", 200, DIRTY_CINES.encode()),
+        21: ("museos", 200, b"categoria,nombre,Cod_Loc\nMuseos,,1\n,Museo,2\nMuseos,Museo,x1\nMuseos," + b"n" * 201 + b",3\n"),
+        22: ("museos", 404, b"categoria,nombre\nMuseos,Museo\n"),
+        23: ("cines", 200, b""),
+        24: ("bibliotecas", 200, b" \n<html>busy</html>"),
+    }
+    landed = [(*[i if c == "file_id" else kind if c == "kind" else status if c == "http_status" else len(body) if c == "n_bytes" else first[c] for c in t["landed_files"].columns],) for i, (kind, status, body) in contents.items()]
+    payloads = spark.createDataFrame([(i, body) for i, (_, _, body) in contents.items()], "file_id bigint, content binary")
+    return write_tables(spark, folder, {"landed_files": spark.createDataFrame(landed, t["landed_files"].schema), "payloads": payloads})
+
+
+def test_ingest_loads_or_explains_every_record_once(spark, scratch):
+    d, db = _pending_tables(spark, scratch), catalog.new_database(spark, "t_ingest")
+    loaded = ingest.ingest_pending(spark, d, database=db).orderBy("file_id", "src_row").collect()
+    assert [(r["file_id"], r["src_row"], r["nombre"]) for r in loaded] == [(20, 1, 'Cine "Sol", sala 1'), (20, 2, "Cine\nDos"), (20, 3, "Cine Tres"), (20, 5, "Cine Cinco")]
+    aside = {(r["file_id"], r["src_row"]): r["reasons"] for r in ingest.finished(spark, db, ingest.SET_ASIDE).collect()}
+    assert aside == {(20, 4): "too_many_fields", (21, 1): "null_nombre", (21, 2): "null_categoria", (21, 3): "bad_code", (21, 4): "too_long"}
+    report = {r["file_id"]: (r["outcome"], r["n_loaded"], r["n_set_aside"]) for r in spark.table(f"{db}.{ingest.REPORT}").collect()}
+    assert report == {20: ("loaded", 4, 1), 21: ("loaded", 0, 4), 22: ("bad_status", 0, 0), 23: ("empty", 0, 0), 24: ("html_body", 0, 0)}
+    assert ingest.ingest_pending(spark, d, database=db).orderBy("file_id", "src_row").collect() == loaded
+    assert spark.table(f"{db}.{ingest.REPORT}").count() == 5
+
+
+def test_an_ingest_that_stops_before_its_report_is_taken_up_again(spark, scratch, monkeypatch):
+    d, db = _pending_tables(spark, scratch), catalog.new_database(spark, "t_ingest_stop")
+    write = catalog.append_rows
+
+    def stop_at_the_report(spark, df, target):
+        if target.endswith(ingest.REPORT):
+            raise OSError("storage is gone")
+        write(spark, df, target)
+
+    monkeypatch.setattr(catalog, "append_rows", stop_at_the_report)
+    with pytest.raises(OSError):
+        ingest.ingest_pending(spark, d, database=db)
+    assert ingest.finished(spark, db, ingest.LOADED).count() == 0
+    monkeypatch.setattr(catalog, "append_rows", write)
+    assert ingest.ingest_pending(spark, d, database=db).count() == 4
