@@ -19,9 +19,16 @@ from recinto.sources.payloads import RECORD_COLUMNS, header_drift, infer_columns
 from recinto.sources.tables import read_table
 
 
-def fetch_sources(spark: SparkSession, tables_dir: str, timeout: float = 10.0, attempts: int = 3, fetch: landing.FetchFn | None = None) -> DataFrame:
-    """Download every enabled manifest URL on the executors, with a status per source."""
+def fetch_sources(
+    spark: SparkSession, tables_dir: str, timeout: float = 10.0, attempts: int = 3, fetch: landing.FetchFn | None = None, folder: str | None = None
+) -> DataFrame:
+    """Download every enabled manifest URL to ``folder`` on the executors, with a status and path per source.
+
+    Without a folder, a new one below the shared checkpoint folder is used.
+    """
+    target = (folder or work_dir(spark, "fetched")).rstrip("/") + "/"
     feeds = read_table(spark, tables_dir, "feeds").where(F.col("enabled"))
+    feeds = feeds.withColumn("path", F.concat(F.lit(target), F.col("feed_id").cast("string"), F.lit(".csv")))
     return stage(landing.fetch_manifest(feeds, timeout=timeout, attempts=attempts, fetch=fetch), "fetch")
 
 

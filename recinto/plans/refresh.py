@@ -2,12 +2,11 @@
 
 This is the whole daily run in one Spark application:
 
-1. fetch each enabled manifest URL on the executors (timeout, bounded retries);
-2. land each successful payload byte-for-byte under
-   ``<root>/<name>/<Mes-yyyy>/<name>-<dd-mm-yyyy>.csv`` for the run's day;
-3. read the landed files back with Spark's ``binaryFile`` source and parse
+1. fetch each enabled manifest URL on the executors (timeout, bounded retries),
+   byte-for-byte to ``<root>/<name>/<Mes-yyyy>/<name>-<dd-mm-yyyy>.csv`` for the run's day;
+2. read the landed files back with Spark's ``binaryFile`` source and parse
    them (records with too many fields go to a quarantine folder);
-4. map the records onto the canonical venue table, check every stored-table
+3. map the records onto the canonical venue table, check every stored-table
    rule, and only then replace ``espacios_culturales``, ``cines`` and
    ``indicadores``.
 
@@ -28,7 +27,7 @@ from recinto.operators.conform import DEFAULT_RUN_TS, SPECS
 from recinto.plans.publish import refresh_tables
 from recinto.session import stage, work_dir
 from recinto.sources import catalog
-from recinto.sources.landing import FetchFn, fetch_manifest, land_payloads
+from recinto.sources.landing import FetchFn, fetch_manifest
 from recinto.sources.payloads import output_column, parse_payload_rows
 from recinto.sources.tables import read_table
 
@@ -70,23 +69,17 @@ def refresh_from_feeds(
     ``tables_dir`` provides the ``feeds`` manifest. Each landed file gets its
     feed's id as ``file_id``, so venue ids follow kind, feed and position.
     """
-    feeds = read_table(spark, tables_dir, "feeds").where(F.col("enabled")).select("feed_id", "kind", "name", "url")
+    root = (landing_root or work_dir(spark, "landing")).rstrip("/") + "/"
+    day = timestamp_literal(run_ts).cast("date")
+    feeds = read_table(spark, tables_dir, "feeds").where(F.col("enabled")).select(
+        "feed_id", "kind", "name", "url", F.concat(F.lit(root), snapshot_path_script(F.col("name"), day)).alias("path")
+    )
     fetched = stage(fetch_manifest(feeds, timeout=timeout, attempts=attempts, fetch=fetch), "refresh-fetch")
     failed = [(r["name"], r["error"] or r["status"]) for r in fetched.where(F.col("status") != "ok").select("name", "error", "status").collect()]
     if failed and require_all_feeds:
         raise FeedsUnavailable(failed)
-
-    root = (landing_root or work_dir(spark, "landing")).rstrip("/") + "/"
-    day = timestamp_literal(run_ts).cast("date")
-    ok = fetched.where(F.col("status") == "ok").join(feeds.select("feed_id", "kind"), "feed_id")
-    to_land = ok.select(
-        F.col("feed_id").alias("file_id"),
-        F.col("name").alias("source"),
-        F.concat(F.lit(root), snapshot_path_script(F.col("name"), day)).alias("path"),
-        "content",
-    )
-    receipts = stage(land_payloads(to_land).join(ok.select(F.col("feed_id").alias("file_id"), "kind"), "file_id"), "refresh-landed")
-    if receipts.limit(1).count() == 0:
+    receipts = fetched.where(F.col("status") == "ok").join(feeds.select("feed_id", "kind"), "feed_id")
+    if receipts.isEmpty():
         raise FeedsUnavailable(failed or [("all", "no enabled feed")])
 
     # Spark lists the run day's files itself; the join keeps this run's receipts.
@@ -96,7 +89,7 @@ def refresh_from_feeds(
         .load(root + script_layout_glob(run_day))
         .select(_plain_path(F.col("path")).alias("plain"), "content")
     )
-    files = receipts.select("file_id", "kind", _plain_path(F.col("path")).alias("plain"))
+    files = receipts.select(F.col("feed_id").alias("file_id"), "kind", _plain_path(F.col("path")).alias("plain"))
     parsed = parse_payload_rows(landed.join(files, "plain").select("file_id", "kind", "content"))
     parsed.where(F.col("status") != "ok").select("file_id", "kind", "src_row", "n_fields", "status").write.mode("overwrite").parquet(
         work_dir(spark, "refresh-quarantine") + "/quarantine"

@@ -5,30 +5,28 @@ retry or run twice. Both are written to be repeatable:
 
 * a fetch has a timeout and a bounded number of attempts, and reports a
   status per source instead of failing the job;
-* a payload is written to a hidden temporary name in the target folder and
-  renamed over the final path, so a reader never sees a partial file and a
-  rerun replaces the old copy. Hidden names (leading ``.``) are skipped by
-  Spark's file listing.
+* files appear under their final name only when they are complete (see
+  :mod:`recinto.sources.storage`), and a rerun replaces them.
 
-The landing root must be a folder every executor can reach (a shared
-mount); the functions here use POSIX file I/O.
+A response goes to storage in small parts, so a file may be larger than a task's memory.
 """
 
 from __future__ import annotations
 
-import os
 import time
 import urllib.error
 import urllib.request
-import uuid
 from collections.abc import Callable, Iterator
+from contextlib import closing
+from typing import BinaryIO
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recinto.session import local_path
+from recinto.sources.storage import new_file
 
 FETCH_SCHEMA = T.StructType(
     [
@@ -38,7 +36,7 @@ FETCH_SCHEMA = T.StructType(
         T.StructField("status", T.StringType(), False),
         T.StructField("http_status", T.IntegerType(), True),
         T.StructField("n_bytes", T.LongType(), True),
-        T.StructField("content", T.BinaryType(), True),
+        T.StructField("path", T.StringType(), True),
         T.StructField("error", T.StringType(), True),
         T.StructField("attempts", T.IntegerType(), False),
     ]
@@ -53,43 +51,54 @@ RECEIPT_SCHEMA = T.StructType(
     ]
 )
 
-# A fetch function takes (url, timeout seconds) and returns (HTTP status, body bytes).
-FetchFn = Callable[[str, float], tuple[int, bytes]]
+# A fetch function takes (url, timeout seconds) and returns (HTTP status, open response body).
+FetchFn = Callable[[str, float], tuple[int, BinaryIO]]
 
+#: Bytes of a response that are held at once.
+PART_BYTES = 1 << 20
 
-def urllib_fetch(url: str, timeout: float, max_bytes: int = 1 << 30) -> tuple[int, bytes]:
+
+def urllib_fetch(url: str, timeout: float) -> tuple[int, BinaryIO]:
     """GET a URL with the standard library; HTTP errors return their status and body."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            body = resp.read(max_bytes + 1)
-            if len(body) > max_bytes:
-                raise ValueError(f"payload over {max_bytes} bytes")
-            return int(getattr(resp, "status", None) or 200), body
+        response = urllib.request.urlopen(url, timeout=timeout)
+        return int(getattr(response, "status", None) or 200), response
     except urllib.error.HTTPError as e:
-        return int(e.code), e.read() or b""
+        return int(e.code), e
+
+
+def save_body(body: BinaryIO, path: str) -> int:
+    """Write an open response to ``path`` part by part; its size. A response that breaks off leaves no file."""
+    size = 0
+    with new_file(path) as out:
+        while part := body.read(PART_BYTES):
+            size += out.write(part)
+        if getattr(body, "length", None):
+            raise ConnectionError(f"the response ended {body.length} bytes early")
+    return size
 
 
-def fetch_with_retry(url: str | None, fetch: FetchFn, timeout: float, attempts: int, backoff: float) -> dict:
-    """One source's outcome: ok (status 200), http_error, or error (no response)."""
+def fetch_with_retry(url: str | None, path: str, fetch: FetchFn, timeout: float, attempts: int, backoff: float) -> dict:
+    """One source's outcome: ok (status 200, the body stands at ``path``), http_error, or error (no whole response)."""
+    result = {"status": "error", "http_status": None, "n_bytes": None, "path": None, "error": "no url", "attempts": 0}
     if url is None or not url.strip():
-        return {"status": "error", "http_status": None, "content": None, "error": "no url", "attempts": 0}
-    url = url.strip()
-    last_error = None
+        return result
     for attempt in range(1, attempts + 1):
+        result["attempts"] = attempt
         try:
-            code, body = fetch(url, timeout)
+            code, body = fetch(url.strip(), timeout)
+            with closing(body):
+                if code == 200:
+                    return result | {"status": "ok", "http_status": code, "n_bytes": save_body(body, path), "path": path, "error": None}
         except Exception as e:  # network and protocol errors are reported per source
-            last_error = f"{type(e).__name__}: {e}"
-            if attempt < attempts:
-                time.sleep(backoff * attempt)
-            continue
-        if code == 200:
-            return {"status": "ok", "http_status": code, "content": body, "error": None, "attempts": attempt}
-        if code < 500 or attempt == attempts:
-            return {"status": "http_error", "http_status": code, "content": body, "error": f"HTTP {code}", "attempts": attempt}
-        last_error = f"HTTP {code}"
-        time.sleep(backoff * attempt)
-    return {"status": "error", "http_status": None, "content": None, "error": last_error, "attempts": attempts}
+            result |= {"status": "error", "http_status": None, "error": f"{type(e).__name__}: {e}"}
+        else:
+            result |= {"status": "http_error", "http_status": code, "error": f"HTTP {code}"}
+            if code < 500:
+                break
+        if attempt < attempts:
+            time.sleep(backoff * attempt)
+    return result
 
 
 def fetch_manifest(
@@ -100,55 +109,37 @@ def fetch_manifest(
     fetch: FetchFn | None = None,
     max_tasks: int = 10_000,
 ) -> DataFrame:
-    """Fetch every (feed_id, name, url) row on the executors, one source per task."""
+    """Fetch every (feed_id, name, url, path) row to its path on the executors, one source per task."""
     fetch_fn = fetch or urllib_fetch
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for feed_id, name, url in zip(pdf["feed_id"], pdf["name"], pdf["url"], strict=True):
-                url = None if url is None or (isinstance(url, float) and pd.isna(url)) else str(url)
-                r = fetch_with_retry(url, fetch_fn, timeout, attempts, backoff)
-                body = r["content"]
-                rows.append(
-                    {
-                        "feed_id": int(feed_id),
-                        "name": name,
-                        "url": url.strip() if url else url,
-                        "status": r["status"],
-                        "http_status": r["http_status"],
-                        "n_bytes": len(body) if body is not None else None,
-                        "content": body,
-                        "error": r["error"],
-                        "attempts": r["attempts"],
-                    }
-                )
-            yield pd.DataFrame(rows, columns=[f.name for f in FETCH_SCHEMA.fields])
-
-    src = manifest.select("feed_id", "name", "url")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                outcome = fetch_with_retry(row["url"], row["path"], fetch_fn, timeout, attempts, backoff)
+                url = row["url"].strip() if row["url"] else row["url"]
+                yield pa.RecordBatch.from_pylist([{"feed_id": row["feed_id"], "name": row["name"], "url": url, **outcome}], _FETCHED)
+
+    src = manifest.select(F.col("feed_id").cast("long"), "name", "url", "path")
     # The manifest is tiny, so without an explicit count AQE would coalesce it
     # into one task and download sequentially; one partition per source (up
     # to ``max_tasks``) lets slow servers overlap.
     n = max(1, min(src.count(), max_tasks))
-    return src.repartitionByRange(n, "feed_id").mapInPandas(run, FETCH_SCHEMA)
-
-
-def write_atomically(path: str, content: bytes) -> int:
-    """Write bytes to ``path`` through a hidden temporary file and a rename."""
-    target = local_path(path)
-    folder = os.path.dirname(target) or "."
-    os.makedirs(folder, exist_ok=True)
-    tmp = os.path.join(folder, f".{os.path.basename(target)}.{uuid.uuid4().hex}.tmp")
-    try:
-        with open(tmp, "wb") as f:
-            f.write(content)
-            f.flush()
-            os.fsync(f.fileno())
-        os.replace(tmp, target)
-    finally:
-        if os.path.exists(tmp):
-            os.remove(tmp)
-    return len(content)
+    return src.repartitionByRange(n, "feed_id").mapInArrow(run, FETCH_SCHEMA)
+
+
+_FETCHED = pa.schema(
+    {
+        "feed_id": pa.int64(),
+        "name": pa.string(),
+        "url": pa.string(),
+        "status": pa.string(),
+        "http_status": pa.int32(),
+        "n_bytes": pa.int64(),
+        "path": pa.string(),
+        "error": pa.string(),
+        "attempts": pa.int32(),
+    }
+)
 
 
 def land_payloads(rows: DataFrame) -> DataFrame:
@@ -158,8 +149,9 @@ def land_payloads(rows: DataFrame) -> DataFrame:
         for pdf in batches:
             out = []
             for file_id, source, path, content in zip(pdf["file_id"], pdf["source"], pdf["path"], pdf["content"], strict=True):
-                n = write_atomically(path, bytes(content))
-                out.append({"file_id": int(file_id), "source": source, "path": path, "n_bytes": n})
+                with new_file(path) as file:
+                    file.write(content)
+                out.append({"file_id": int(file_id), "source": source, "path": path, "n_bytes": len(content)})
             yield pd.DataFrame(out, columns=[f.name for f in RECEIPT_SCHEMA.fields])
 
     src = rows.select("file_id", "source", "path", "content")

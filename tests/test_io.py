@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import os
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from recinto.operators.conform import SPECS
@@ -13,6 +15,7 @@ from recinto.sources import catalog
 from recinto.sources import landing as land
 from recinto.sources.payloads import TYPES, RECORD_COLUMNS, column_ranks, header_drift, infer_columns, parse_csv_text, parse_payload_rows
 from recinto.sources.segments import csv_segments
+from recinto.sources.storage import new_file, open_file
 from recinto.streaming import jobs as streams
 from tests import golden
 from tests.conftest import tables, write_tables
@@ -138,22 +141,47 @@ def test_fetch_sources_reports_a_status_per_source(spark, scratch):
     d = write_tables(spark, os.path.join(scratch, "t"), {"feeds": manifest})
     got = {r.feed_id: r for r in landing.fetch_sources(spark, d, timeout=2, attempts=2).collect()}
     assert set(got) == {1, 2, 3}
-    assert got[1].status == "ok" and bytes(got[1].content) == golden.MUSEOS_CSV.encode() and got[1].attempts == 1
-    assert got[2].status == "error" and got[2].attempts == 2 and got[2].content is None
+    assert got[1].status == "ok" and got[1].attempts == 1 and got[1].n_bytes == len(golden.MUSEOS_CSV.encode())
+    with open_file(got[1].path) as f:
+        assert f.read() == golden.MUSEOS_CSV.encode()
+    assert got[2].status == "error" and got[2].attempts == 2 and got[2].path is None
     assert got[3].status == "error" and got[3].error == "no url"
 
 
-def test_fetch_retries_server_errors_only():
-    calls = {"n": 0}
+def test_fetch_retries_server_errors_only(scratch):
+    calls, target = {"n": 0}, os.path.join(scratch, "a.csv")
 
     def flaky(url, timeout):
         calls["n"] += 1
-        return (503, b"busy") if calls["n"] == 1 else (200, b"a,b\n")
+        return (503, io.BytesIO(b"busy")) if calls["n"] == 1 else (200, io.BytesIO(b"a,b\n"))
+
+    r = land.fetch_with_retry("http://feed.invalid/a.csv", target, flaky, 1.0, 3, 0.0)
+    assert (r["status"], r["attempts"], r["path"], r["n_bytes"]) == ("ok", 2, target, 4)
+    r = land.fetch_with_retry("http://feed.invalid/b.csv", target, lambda u, t: (404, io.BytesIO(b"<html>")), 1.0, 3, 0.0)
+    assert (r["status"], r["attempts"], r["http_status"], r["path"]) == ("http_error", 1, 404, None)
+    with open(target, "rb") as f:
+        assert f.read() == b"a,b\n"
+
+
+def test_responses_are_saved_in_parts_and_broken_ones_leave_no_file(scratch):
+    class Body(io.RawIOBase):
+        """A made-up response of 40 MB that is never held whole; ``length`` is what is still to come."""
+
+        def __init__(self, length):
+            self.sent, self.largest, self.length = 0, 0, length
+
+        def read(self, size=-1):
+            self.largest = max(self.largest, size if size >= 0 else 1 << 60)
+            part = b"x" * min(size, (40 << 20) - self.sent)
+            self.sent, self.length = self.sent + len(part), self.length - len(part)
+            return part
 
-    r = land.fetch_with_retry("http://feed.invalid/a.csv", flaky, 1.0, 3, 0.0)
-    assert (r["status"], r["attempts"], r["content"]) == ("ok", 2, b"a,b\n")
-    r = land.fetch_with_retry("http://feed.invalid/b.csv", lambda u, t: (404, b"<html>"), 1.0, 3, 0.0)
-    assert (r["status"], r["attempts"], r["http_status"]) == ("http_error", 1, 404)
+    whole, broken = Body(40 << 20), Body(41 << 20)
+    path = os.path.join(scratch, "whole.csv")
+    assert land.save_body(whole, path) == os.path.getsize(path) == 40 << 20 and whole.largest == land.PART_BYTES
+    with pytest.raises(ConnectionError):
+        land.save_body(broken, os.path.join(scratch, "broken.csv"))
+    assert os.listdir(scratch) == ["whole.csv"]
 
 
 def _split_table(spark, src_dir, dst_dir, name, key, first):
@@ -274,9 +302,19 @@ def test_long_fields_and_lone_carriage_returns_stay_in_their_record():
     assert got == [(long, "a\rb"), ("n2", "p2")]
 
 
-def test_landing_refuses_a_store_that_python_cannot_write_to():
-    with pytest.raises(ValueError):
-        land.write_atomically("s3a://bucket/cines/a.csv", b"x")
+def test_files_appear_complete_in_any_store(scratch):
+    """``subtree`` stands for a remote store: its paths are no local ones."""
+    store = fs.SubTreeFileSystem(scratch, fs.LocalFileSystem())
+    with new_file("bucket/cines/a.csv", store) as out:
+        out.write(b"old")
+    with new_file("bucket/cines/a.csv", store) as out:
+        out.write(b"new")
+        assert store.open_input_stream("bucket/cines/a.csv").read() == b"old"
+    with pytest.raises(OSError), new_file("bucket/cines/a.csv", store) as out:
+        out.write(b"part")
+        raise OSError("executor is gone")
+    assert store.open_input_stream("bucket/cines/a.csv").read() == b"new"
+    assert [f.path for f in store.get_file_info(fs.FileSelector("bucket/cines"))] == ["bucket/cines/a.csv"]
 
 
 def test_column_types_follow_the_files_own_header():
