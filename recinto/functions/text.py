@@ -83,9 +83,15 @@ def code_is_bad(raw: Column | str, conformed: Column | str, tokens: tuple[str, .
 
 
 def decimal_amount(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
-    """Trimmed numeric text as DECIMAL(38,9); anything else is NULL."""
+    """Trimmed numeric text as DECIMAL(38,9); text that is no number is NULL.
+
+    A number of more than 29 integer digits has no place in a sum; it raises an
+    error instead of counting as missing.
+    """
     t = F.trim(null_if_missing(c, tokens))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,9)"))
+    too_large = F.length(F.regexp_extract(t, r"^[+-]?0*([0-9]*)", 1)) > 29
+    refused = F.raise_error(F.concat(F.lit("number too large to add up: "), F.left(t, F.lit(60)))).cast("decimal(38,9)")
+    return F.when(t.rlike(DECIMAL_PATTERN), F.when(too_large, refused).otherwise(t.try_cast("decimal(38,9)")))
 
 
 def round_half_away(c: Column | str) -> Column:
@@ -122,7 +128,7 @@ def comparable_text(c: Column | str) -> Column:
 
 # An e-mail address: one @, a non-empty local part, no white space, and a
 # domain of at least two non-empty dot-separated labels.
-MAIL_PATTERN = r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+$"
+MAIL_PATTERN = r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+\z"
 
 
 def mail_is_valid(c: Column | str) -> Column:

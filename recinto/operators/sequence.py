@@ -9,15 +9,16 @@ lowest and highest position. A running sum over that table (about
 rows / bucket_rows entries plus one per group), taken within sorted
 partitions and then across them, gives each bucket's offset.
 
-* When every bucket is dense (its positions are exactly lo..hi, once each,
+* When a bucket is dense (its positions are exactly lo..hi, once each,
   as they are for record positions in a file), a row's id is
   ``offset + position - lo + 1``: the wide rows are never shuffled, the
   offsets reach them through a join that AQE broadcasts when small.
-* Otherwise a ``row_number`` inside each bucket finishes the id; a hot
+* When a bucket has gaps or repeats, a ``row_number`` inside it finishes the
+  id. Only the rows of such buckets are shuffled; a hot
   group - one file holding a third of all rows - is spread over many
   buckets, so no task sees more than ``bucket_rows`` rows.
 
-The bucket statistics are staged once (they are small) so the choice and
+The bucket statistics are staged once (they are small) so both parts of
 the final plan read the same numbers.
 """
 
@@ -77,24 +78,28 @@ def with_sequence_id(
     """
     keys = list(group_cols)
     offsets = stage(bucket_offsets(df, keys, position_col, bucket_rows), "sequence-offsets")
-    all_dense = offsets.where(~F.col("_seq_dense")).limit(1).count() == 0
     keyed = df.withColumn("_seq_bucket", F.floor(F.col(position_col) / F.lit(bucket_rows)))
     # Fresh names on the offsets side keep the join keys apart from those of ``df``.
     right = offsets.select(
         *[F.col(k).alias(f"_seq_k{i}") for i, k in enumerate([*keys, "_seq_bucket"])],
         F.col("_seq_offset").alias("_seq_off"),
         F.col("_seq_lo").alias("_seq_low"),
+        "_seq_dense",
     )
-    cond = [keyed[k].eqNullSafe(right[f"_seq_k{i}"]) for i, k in enumerate([*keys, "_seq_bucket"])]
-    joined = keyed.join(right, cond, "inner").select(keyed["*"], right["_seq_off"], right["_seq_low"])
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if all_dense:
-        within = F.col(position_col) - F.col("_seq_low") + 1
-    else:
-        within = F.row_number().over(Window.partitionBy(*keys, "_seq_bucket").orderBy(F.col(position_col).asc_nulls_first()))
-    return joined.withColumn(id_col, (start_col - 1 + F.col("_seq_off") + within).cast("bigint")).drop(
-        "_seq_bucket", "_seq_off", "_seq_low"
-    )
+
+    def numbered(buckets: DataFrame, within: Column) -> DataFrame:
+        """The rows of some buckets with their ids; ``within`` counts a bucket's rows from 1."""
+        cond = [keyed[k].eqNullSafe(buckets[f"_seq_k{i}"]) for i, k in enumerate([*keys, "_seq_bucket"])]
+        joined = keyed.join(buckets, cond, "inner").select(keyed["*"], buckets["_seq_off"], buckets["_seq_low"])
+        ids = (start_col - 1 + F.col("_seq_off") + within).cast("bigint")
+        return joined.withColumn(id_col, ids).drop("_seq_bucket", "_seq_off", "_seq_low")
+
+    dense = numbered(right.where("_seq_dense"), F.col(position_col) - F.col("_seq_low") + 1)
+    if offsets.where(~F.col("_seq_dense")).isEmpty():
+        return dense
+    in_order = F.row_number().over(Window.partitionBy(*keys, "_seq_bucket").orderBy(F.col(position_col).asc_nulls_first()))
+    return dense.unionByName(numbered(right.where(~F.col("_seq_dense")), in_order))
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column], id_col: str = "position") -> DataFrame:

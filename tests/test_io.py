@@ -9,6 +9,7 @@ import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
 
+from recinto.functions.text import decimal_amount, mail_is_valid
 from recinto.operators.conform import SPECS
 from recinto.plans import cinemas, classify, files, ingest, landing, publish, venues
 from recinto.sources import catalog
@@ -408,3 +409,29 @@ def test_an_ingest_that_stops_before_its_report_is_taken_up_again(spark, scratch
     assert ingest.finished(spark, db, ingest.LOADED).count() == 0
     monkeypatch.setattr(catalog, "append_rows", write)
     assert ingest.ingest_pending(spark, d, database=db).count() == 4
+
+
+@pytest.mark.parametrize("n_parts", [1, 3, 8])
+def test_ranges_of_a_database_table_are_even_for_clustered_ids(spark, n_parts):
+    url = f"jdbc:derby:memory:ranges{n_parts};create=true"
+    ids = [*range(-3, 400), *range(10**12, 10**12 + 400), 5 * 10**17]
+    catalog.write_jdbc(spark.createDataFrame([(i, f"v{i}") for i in ids], "id long, v string"), url, "T")
+    stored = catalog.read_jdbc_ranges(spark, url, "T", "id", n_parts)
+    assert sorted(r["id"] for r in stored.collect()) == ids
+    sizes = [r["n"] for r in stored.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert len(sizes) == n_parts and max(sizes) <= 1.6 * len(ids) / n_parts
+    catalog.write_jdbc(spark.createDataFrame([], "id long, v string"), url, "EMPTIED")
+    assert catalog.read_jdbc_ranges(spark, url, "EMPTIED", "id", n_parts).count() == 0
+
+
+def test_numbers_too_large_to_add_up_raise(spark):
+    rows = spark.createDataFrame([("0" * 40 + "12.5",), (" 7 ",), ("s/d",), ("9" * 29,)], "v string")
+    got = [r["d"] for r in rows.select(decimal_amount("v").alias("d")).collect()]
+    assert [None if d is None else str(int(d)) for d in got] == ["12", "7", None, "9" * 29]
+    with pytest.raises(Exception, match="too large"):
+        spark.createDataFrame([("1" * 30,)], "v string").select(decimal_amount("v")).collect()
+
+
+def test_mail_with_a_final_newline_is_malformed(spark):
+    rows = spark.createDataFrame([("a@b.com",), ("a@b.com\n",)], "m string")
+    assert [r["ok"] for r in rows.select(mail_is_valid("m").alias("ok")).collect()] == [True, False]
