@@ -56,8 +56,8 @@ def find_exponent(shares: DataFrame, max_passes: float | None = MAX_PASSES, entr
     return high
 
 
-def _copies(blocks: DataFrame, max_passes: float | None, entropy: float | None) -> DataFrame:
-    """(source, block, passes, copies, place): how often each block enters the mix, and its place in a pass."""
+def _turns(blocks: DataFrame, max_passes: float | None, entropy: float | None) -> DataFrame:
+    """(source, block, passes, turns): when each block enters the mix, as (pass, place, part) with places from 0 to 1."""
     words = blocks.groupBy("source").agg(F.sum("words").alias("source_words"))
     # A source without words has no share; its documents pass once.
     total = words.agg(F.sum("source_words")).first()[0] or 1
@@ -66,41 +66,40 @@ def _copies(blocks: DataFrame, max_passes: float | None, entropy: float | None)
     largest = shares.agg(F.max("share")).first()[0] or 1.0
     passes = F.coalesce(F.pow(F.lit(largest) / F.col("share"), F.lit(1 - exponent)), F.lit(1.0))
     known = shares.select(F.col("source").alias("s"), "source_words", passes.alias("passes"))
-    permuted = Window.partitionBy("source").orderBy(F.xxhash64("source", "block"), "block")
-    before = F.sum("words").over(permuted.rowsBetween(Window.unboundedPreceding, -1))
-    placed = blocks.join(known, F.col("source").eqNullSafe(F.col("s")), "left").select(
+    every = blocks.join(known, F.col("source").eqNullSafe(F.col("s")), "left").select(
         "source",
         "block",
         F.coalesce("passes", F.lit(1.0)).alias("passes"),
-        F.coalesce(before / F.col("source_words"), F.lit(0.0)).alias("place"),
-        F.coalesce(F.col("words") / F.col("source_words"), F.lit(1.0)).alias("part"),
+        F.coalesce(F.col("words") / F.col("source_words"), F.lit(0.0)).alias("part"),
     )
-    whole = F.floor("passes")
-    extra = (F.col("place") + F.col("part") / 2 <= F.col("passes") - whole).cast("int")
-    return placed.withColumn("copies", (whole + extra).cast("int"))
+    every = every.withColumn("pass", F.explode(F.sequence(F.lit(1), F.ceil("passes").cast("int"))))
+    # Each pass has an order of its own.
+    permuted = Window.partitionBy("source", "pass").orderBy(F.xxhash64("source", "block", "pass"), "block")
+    placed = every.withColumn("place", F.coalesce(F.sum("part").over(permuted.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
+    taken = placed.where((F.col("pass") <= F.floor("passes")) | (F.col("place") + F.col("part") / 2 <= F.col("passes") - F.floor("passes")))
+    return taken.groupBy("source", "block", "passes").agg(F.collect_list(F.struct("pass", "place", "part")).alias("turns"))
 
 
 def mix_sources(docs: DataFrame, max_passes: float | None = MAX_PASSES, entropy: float | None = None) -> DataFrame:
     """``docs`` with each row as often as the mix asks for, with ``mix_pass`` (from 1) and ``mix_position``.
 
     Read in the order of ``mix_position`` (0 to 1), the rows have the target
-    weights throughout. NULL is a source like any other. Rows with NULL or blank
+    weights throughout. Every pass over a source has its own order; only rows with the same
+    doc_id share a position. NULL is a source like any other. Rows with NULL or blank
     texts count no words and travel with their block. Repeated rows stay. A
     column of ``docs`` named like one of the two is replaced.
     """
     block = F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS))
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     blocks = stage(docs.groupBy("source", block.alias("block")).agg(F.sum(words).alias("words")), "mixing-blocks")
-    copies = stage(_copies(blocks, max_passes, entropy), "mixing-copies").select(
-        F.struct(F.col("source").alias("s"), F.col("block").alias("b"), "passes", "copies", "place").alias("_mix")
-    )
-    mixed = docs.join(copies, docs["source"].eqNullSafe(F.col("_mix.s")) & (block == F.col("_mix.b")))
-    position: Column = (F.col("mix_pass") - 1 + F.col("_mix.place")) / F.col("_mix.passes")
-    return (
-        mixed.withColumn("mix_pass", F.explode(F.sequence(F.lit(1), F.col("_mix.copies"))))
-        .withColumn("mix_position", F.least(position, F.lit(1.0)))
-        .drop("_mix")
+    turns = stage(_turns(blocks, max_passes, entropy), "mixing-turns").select(
+        F.struct(F.col("source").alias("s"), F.col("block").alias("b"), "passes", "turns").alias("_mix")
     )
+    mixed = docs.join(turns, docs["source"].eqNullSafe(F.col("_mix.s")) & (block == F.col("_mix.b")))
+    mixed = mixed.select(*docs.columns, F.col("_mix.passes").alias("_passes"), F.explode("_mix.turns").alias("_turn"))
+    within = F.shiftrightunsigned(F.xxhash64("doc_id", "_turn.pass"), 11) / F.lit(float(1 << 53))
+    position: Column = (F.col("_turn.pass") - 1 + F.col("_turn.place") + F.col("_turn.part") * within) / F.col("_passes")
+    return mixed.withColumns({"mix_pass": F.col("_turn.pass"), "mix_position": F.least(position, F.lit(1.0))}).drop("_passes", "_turn")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
