@@ -35,8 +35,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources asks for, each at least once."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    """Documents as often as the mix of sources asks for, each at least once, written in the order of the mix.
+
+    So every file holds all sources in their target weights, and so do the files of ids made from them.
+    """
+    return mixing.mix_sources(docs).orderBy("mix_position").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
