@@ -167,7 +167,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, each text closed by the end id, and where each text ends."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        # A word and the mark after it never share a token; apart, they are fewer distinct ones.
+        texts = pc.replace_substring_regex(pc.fill_null(texts, ""), r"([A-Za-z0-9])([.,;:!?])", r"\1 \2")
+        split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         order = self._numbered(words.dictionary.to_pylist())[words.indices.to_numpy()]
         last_words = np.cumsum(pc.list_value_length(split).to_numpy())
