@@ -58,6 +58,8 @@ ENDINGS = {START: 0, SYSTEM: 2, USER: 1, ASSISTANT: 0}
 
 #: Turns of a conversation that one pattern describes at most.
 BLOCK_TURNS = 4096
+#: Characters by which the texts of turns with equal numbers are put in order.
+KEY_CHARACTERS = 100
 #: Symbols that one grammar is made for, at least one pattern.
 GRAMMAR_SYMBOLS = 1 << 20
 #: A pair becomes a rule while it makes up this part of all symbols, and occurs twice.
@@ -265,7 +267,8 @@ def _fault(first: Column) -> Column:
 def _planned(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The turns with their place in the order of all conversations, and the plan of every conversation."""
     whole = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
-    order = [F.asc_nulls_first(c) for c in ("conv_id", "turn", "role", "text")]
+    # Spark samples the keys of a sort, so long texts are told apart by a digest.
+    order = [*(F.asc_nulls_first(c) for c in ("conv_id", "turn", "role")), F.left("text", F.lit(KEY_CHARACTERS)).asc(), F.md5("text").asc()]
     placed = with_global_position(whole, order, "place")
     firsts = placed.groupBy("conv_id", "role", F.md5("text")).agg(F.min("place").alias("place")).select("place", F.lit(True).alias("is_first"))
     role = F.instr(F.lit(INITIALS), F.left("role", F.lit(1)))

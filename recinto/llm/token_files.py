@@ -231,7 +231,9 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
             writer.close()
         yield pa.RecordBatch.from_pylist([{"part": part, "path": path, "n_docs": n_docs, "n_ids": writer.n_ids}])
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").orderBy(F.asc_nulls_first("doc_id"), "text")
+    # Ranges of doc_id alone, so that Spark samples ids and no texts to find them.
+    ranged = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(F.asc_nulls_first("doc_id"))
+    ordered = ranged.sortWithinPartitions(F.asc_nulls_first("doc_id"), "text")
     files = stage(ordered.mapInArrow(write, "part long, path string, n_docs long, n_ids long"), "token-files")
     # One row for each file, so a single window partition is small.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
