@@ -4,7 +4,8 @@
 
 Without ``--out`` the first rows are printed; with it the result is written
 as Parquet. ``--database`` names the catalog database for jobs that publish
-tables (refresh_all, refresh_from_feeds, load_with_quarantine, ingest_pending).
+tables (refresh_all, refresh_from_feeds, load_with_quarantine, ingest_pending,
+export_province_csv).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from recinto.plans import cinemas, contacts, files, history, indicators, ingest, landing, localities, publish, quality, venues
+from recinto.plans import cinemas, contacts, export, files, history, indicators, ingest, landing, localities, publish, quality, snapshots, venues
 from recinto.plans.refresh import refresh_from_feeds
 from recinto.session import build_session
 
@@ -34,6 +35,8 @@ JOBS = {
     "contact_directory": contacts.contact_directory,
     "fill_locality_codes": localities.fill_locality_codes,
     "monthly_venue_counts": localities.monthly_venue_counts,
+    "snapshot_completeness": snapshots.snapshot_completeness,
+    "listing_survival": snapshots.listing_survival,
 }
 
 PUBLISHING = {
@@ -41,6 +44,7 @@ PUBLISHING = {
     "refresh_from_feeds": refresh_from_feeds,
     "load_with_quarantine": publish.load_with_quarantine,
     "ingest_pending": ingest.ingest_pending,
+    "export_province_csv": export.export_province_csv,
 }
 
 
