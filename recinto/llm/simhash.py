@@ -14,7 +14,8 @@ differ in at most two. Finding the links:
    copies costs in proportion to its size.
 3. Connected components of those links are the groups.
 
-All this runs on distinct fingerprints: exact copies count once.
+All this runs on distinct fingerprints: exact copies count once. Joins are
+sort-merge joins, so Spark's driver never has to hold a table of fingerprints.
 """
 
 from __future__ import annotations
@@ -97,11 +98,11 @@ def fingerprint_groups(fingerprints: DataFrame) -> DataFrame:
     """(fp, group): the groups of the distinct values ``fp`` linked at two bits or fewer; lone ones are left out."""
     variants = fingerprints.select("fp", F.explode(_segment_variants()).alias("v")).select("fp", "v.*")
     shared = variants.groupBy("wild", "rest").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low < high")
-    candidates = stage(variants.join(shared, ["wild", "rest"], "left_semi").select("fp").distinct(), "simhash-candidates")
+    candidates = stage(variants.join(shared.hint("merge"), ["wild", "rest"], "left_semi").select("fp").distinct(), "simhash-candidates")
     near = candidates.select("fp", F.explode(_neighbourhood()).alias("value"))
     meeting = near.groupBy("value").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low < high")
     # Who meets under a value is linked to the smallest fingerprint there.
-    links = near.join(meeting, "value").select(F.col("fp").alias("node"), F.col("low").alias("key")).distinct()
+    links = near.join(meeting.hint("merge"), "value").select(F.col("fp").alias("node"), F.col("low").alias("key")).distinct()
     return connected_components(links).select(F.col("node").alias("fp"), F.col("label").alias("group"))
 
 
@@ -114,9 +115,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     """
     marked = stage(with_fingerprints(docs, shingle_words), "simhash-fingerprints")
     distinct = stage(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    grouped = distinct.join(fingerprint_groups(distinct), "fp", "left").withColumn("group", F.coalesce("group", "fp"))
+    grouped = distinct.join(fingerprint_groups(distinct).hint("merge"), "fp", "left").withColumn("group", F.coalesce("group", "fp"))
     smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return marked.join(grouped.join(smallest, "group").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    named = grouped.join(smallest.hint("merge"), "group").select("fp", "component_id")
+    return marked.join(named.hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

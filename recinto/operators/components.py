@@ -9,6 +9,9 @@ remaining distance per round. Labels only decrease, and the loop stops
 when a round changes none; at that point every component carries its
 smallest node. Each round is written to the shared checkpoint folder,
 so the lineage stays one round deep and a lost executor costs one round.
+
+All joins are sort-merge joins. Broadcasts would collect a table in each round
+on Spark's driver, whose memory would then have to grow with the graph.
 """
 
 from __future__ import annotations
@@ -31,14 +34,14 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     rounds = 0
     while True:
         rounds += 1
-        key_label = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        via_keys = e.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("nlabel"))
+        key_label = e.join(labels.hint("merge"), "node").groupBy("key").agg(F.min("label").alias("klabel"))
+        via_keys = e.join(key_label.hint("merge"), "key").groupBy("node").agg(F.min("klabel").alias("nlabel"))
         # The old label rides along, so the round's change count reads the staged copy only.
-        stepped = labels.join(via_keys, "node", "left").select(
+        stepped = labels.join(via_keys.hint("merge"), "node", "left").select(
             "node", F.col("label").alias("old"), F.least("label", "nlabel").alias("label")
         )
         hop = stepped.select(F.col("node").alias("target"), F.col("label").alias("target_label"))
-        compared = stepped.join(hop, stepped["label"] == hop["target"], "left").select(
+        compared = stepped.join(hop.hint("merge"), stepped["label"] == hop["target"], "left").select(
             "node", F.least(F.col("label"), F.col("target_label")).alias("label"), "old"
         ).select("node", "label", (F.col("label") != F.col("old")).alias("changed"))
         new_labels = stage(compared, "components-labels")
