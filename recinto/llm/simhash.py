@@ -133,7 +133,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
         .select(F.col("doc_id").alias("_keeper"))
         .distinct()
     )
-    kept = docs.join(keepers, F.col("doc_id") == F.col("_keeper"), "left").where("doc_id IS NULL OR _keeper IS NOT NULL")
+    kept = docs.join(keepers.hint("merge"), F.col("doc_id") == F.col("_keeper"), "left").where("doc_id IS NULL OR _keeper IS NOT NULL")
     return kept.drop("_keeper").dropDuplicates(["doc_id", "text"])
 
 
