@@ -2,7 +2,8 @@
 
 A payload is one whole CSV file held in a row. Files are cut at record ends (see
 :mod:`recinto.sources.segments`) and the segments parsed in parallel with Python's
-``csv`` module; records leave a task in batches of bounded size.
+``csv`` module; records leave a task in batches of bounded size. A task copies one
+segment at a time out of the batch that it got, and feeds it to the parser by lines.
 
 Records come out under one set of column names (the cinema header plus
 phone and mail). Each header fills the column of its name, ignoring case; a few
@@ -14,11 +15,10 @@ quarantine it.
 from __future__ import annotations
 
 import csv
-import io
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,18 +80,36 @@ _TOKENS = frozenset(MISSING_TOKENS)
 _LONE_CR = re.compile("\r(?!\n)")
 
 
-def _decode(content: bytes) -> str:
-    text = bytes(content).decode("utf-8", errors="replace")
-    return text[1:] if text.startswith("\ufeff") else text
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, str | None, int, str]]:
+    """(file_id, kind, segment, text) of each row, decoded when its turn comes."""
+    contents = batch.column("content")
+    keys = [batch.column(name).to_pylist() for name in ("file_id", "kind", "segment")]
+    for i, (file_id, kind, segment) in enumerate(zip(*keys, strict=True)):
+        yield file_id, kind, segment, str(contents[i].as_buffer(), "utf-8", "replace").removeprefix("\ufeff")
+
+
+def _batch(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:
+    """At least one row as a batch."""
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema, strict=True)], schema=schema)
+
+
+def _lines(text: str) -> Iterator[str]:
+    """The lines of a text with their line feeds."""
+    start = 0
+    while start < len(text):
+        end = text.find("\n", start) + 1 or len(text)
+        yield text[start:end]
+        start = end
 
 
 def csv_records(text: str) -> Iterator[list[str]]:
     """The fields of every record of a CSV file, its header first; blank lines are skipped."""
     # Records end in LF or CRLF; a lone CR is data, which the reader must not see as a line end.
     lone = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
-    text, found = _LONE_CR.subn(lone, text)
+    found = _LONE_CR.search(text) is not None
+    lines = (_LONE_CR.sub(lone, line) for line in _lines(text)) if found else _lines(text)
     csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
-    for fields in csv.reader(io.StringIO(text, newline=""), strict=False):
+    for fields in csv.reader(lines, strict=False):
         if fields:
             yield [v.replace(lone, "\r") for v in fields] if found else fields
 
@@ -118,18 +136,21 @@ def parse_csv_text(text: str, tokens: frozenset[str] = _TOKENS) -> Iterator[tupl
         yield src_row, values, "ok", len(fields)
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["segment", *(f.name for f in PARSED_SCHEMA.fields)]
-    for pdf in batches:
-        for file_id, kind, segment, content in zip(pdf["file_id"], pdf["kind"], pdf["segment"], pdf["content"], strict=True):
+_TYPES = {T.LongType(): pa.int64(), T.IntegerType(): pa.int32(), T.StringType(): pa.string()}
+_PARSED_SEGMENT = pa.schema([("segment", pa.int32()), *[(f.name, _TYPES[f.dataType]) for f in PARSED_SCHEMA.fields]])
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file_id, kind, segment, text in _texts(batch):
             out: list[list] = []
-            for src_row, values, status, n in parse_csv_text(_decode(content)):
-                out.append([segment, int(file_id), kind, src_row, *values, status, n])
+            for src_row, values, status, n in parse_csv_text(text):
+                out.append([segment, file_id, kind, src_row, *values, status, n])
                 if len(out) >= BATCH_RECORDS:
-                    yield pd.DataFrame(out, columns=cols)
+                    yield _batch(out, _PARSED_SEGMENT)
                     out = []
             if out:
-                yield pd.DataFrame(out, columns=cols)
+                yield _batch(out, _PARSED_SEGMENT)
 
 
 def parse_payload_rows(payloads: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -139,7 +160,7 @@ def parse_payload_rows(payloads: DataFrame, block_bytes: int = BLOCK_BYTES) -> D
     one's place in its file follows from the number of records in the segments before.
     """
     segments = csv_segments(payloads.select("file_id", "kind", "content"), block_bytes)
-    parsed = stage(segments.mapInPandas(_parse_batches, T.StructType([T.StructField("segment", T.IntegerType()), *PARSED_SCHEMA.fields])), "parsed-segments")
+    parsed = stage(segments.mapInArrow(_parse_batches, T.StructType([T.StructField("segment", T.IntegerType()), *PARSED_SCHEMA.fields])), "parsed-segments")
     sizes = parsed.groupBy("file_id", "segment").agg(F.max("src_row").alias("n"))
     earlier = Window.partitionBy("file_id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("file_id", "segment", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
@@ -179,20 +200,26 @@ def column_ranks(text: str, tokens: frozenset[str] = _TOKENS) -> list[tuple[str,
     return list(zip(header, ranks, present))
 
 
+_COLUMN_RANKS = pa.schema(
+    {"file_id": pa.int64(), "kind": pa.string(), "column": pa.string(), "position": pa.int32(), "rank": pa.int32(), "n_values": pa.int64()}
+)
+
+
 def infer_columns(payloads: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(file_id, kind, content) rows -> one row per column of each file's header, with the type of its values.
 
     The type of a column is the widest that any segment of the file needs; one without any value is ``double``.
     """
 
-    def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for file_id, kind, content in zip(pdf["file_id"], pdf["kind"], pdf["content"], strict=True):
-                out = [(file_id, kind, name, i, rank, n) for i, (name, rank, n) in enumerate(column_ranks(_decode(content)), 1)]
-                yield pd.DataFrame(out, columns=["file_id", "kind", "column", "position", "rank", "n_values"])
+    def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, kind, _, text in _texts(batch):
+                out = [(file_id, kind, name, i, rank, n) for i, (name, rank, n) in enumerate(column_ranks(text), 1)]
+                if out:
+                    yield _batch(out, _COLUMN_RANKS)
 
     segments = csv_segments(payloads.select("file_id", "kind", "content"), block_bytes)
-    found = segments.mapInPandas(infer, "file_id long, kind string, column string, position int, rank int, n_values long")
+    found = segments.mapInArrow(infer, "file_id long, kind string, column string, position int, rank int, n_values long")
     merged = found.groupBy("file_id", "kind", "column", "position").agg(F.max("rank").alias("rank"), F.sum("n_values").alias("n_values"))
     kind = F.when(F.col("n_values") == 0, F.lit("double")).otherwise(F.get(F.array(*map(F.lit, TYPES)), F.col("rank")))
     return merged.select("file_id", "kind", "column", "position", kind.alias("inferred_type"), "n_values")

@@ -65,7 +65,8 @@ def header_end(data: bytes) -> int:
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for row in batch.to_pylist():
+        for i in range(batch.num_rows):  # one block at a time: a batch holds several large ones
+            row = batch.slice(i, 1).to_pylist()[0]
             quotes, ends, misplaced = scan_block(row["data"], row["before"], row["after"])
             ends = [e + row["at"] if e >= 0 else -1 for e in ends]
             head = header_end(row["data"]) if row["at"] == 0 else None

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import io
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from recinto.operators.conform import SPECS
 from recinto.plans import cinemas, classify, files, ingest, landing, publish, venues
 from recinto.sources import catalog
 from recinto.sources import landing as land
+from recinto.sources import payloads as payload_files
 from recinto.sources.payloads import TYPES, RECORD_COLUMNS, column_ranks, header_drift, infer_columns, parse_csv_text, parse_payload_rows
 from recinto.sources.segments import csv_segments
 from recinto.sources.storage import new_file, open_file
@@ -48,6 +51,21 @@ def test_parse_csv_handles_publisher_dirt():
     assert rec[5]["web"] is None and rec[5]["espacio_incaa"] == "No"
 
 
+def test_parsing_a_batch_takes_memory_for_one_segment_only():
+    segment = "nombre,web\n" + "\n".join(f"Museo {i},w{i}" for i in range(20_000)) + "\n"
+    content = segment.encode()
+
+    def peak(n):
+        batch = pa.RecordBatch.from_pydict({"file_id": [*range(n)], "kind": ["museos"] * n, "segment": pa.array([0] * n, pa.int32()), "content": [content] * n})
+        tracemalloc.start()
+        assert sum(out.num_rows for out in payload_files._parse_batches(iter([batch]))) == 20_000 * n
+        size = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return size
+
+    assert peak(8) < peak(1) + len(content)
+
+
 def test_parse_payload_rows_and_header_drift(spark):
     museos_hdr = ",".join(h.lower() for h in golden.MUSEOS_CSV.splitlines()[0].split(","))
     museos = (museos_hdr + "\n" + "\n".join(golden.MUSEOS_CSV.splitlines()[1:])).encode()
