@@ -391,3 +391,12 @@ def test_second_append_adds_nothing(spark):
     d, db = tables("sf0.001"), catalog.new_database(spark, "t_again")
     n = publish.append_snapshot(spark, d, database=db).count()
     assert publish.append_snapshot(spark, d, database=db).count() == n
+
+
+def _shuffle_keys(df):
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+
+
+def test_snapshots_are_compared_without_shuffling_texts(spark):
+    keys = _shuffle_keys(history.snapshot_diff(spark, tables("sf0.01")))
+    assert any("h1#" in line and "h2#" in line for line in keys) and not [line for line in keys if "content#" in line]
