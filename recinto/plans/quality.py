@@ -147,9 +147,16 @@ UNION ALL SELECT 'bibliotecas', file_id, src_row, {_key_sql(nt('nombre'))} FROM
 
 
 def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of library records repeated within one file (equal except src_row), with copies."""
+    """Groups of library records repeated within one file (equal except src_row), with copies.
+
+    Records are first counted by a hash of their content, which keeps the texts out of that
+    grouping. Only records whose hash repeats in their file are then compared by content.
+    """
     df = read_records(spark, tables_dir, "bibliotecas")
     content = [c for c in df.columns if c not in ("file_id", "src_row")]
+    df = df.withColumn("_hash", F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in content]))
+    repeated = df.groupBy("file_id", "_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    df = df.join(repeated.select("file_id", "_hash"), ["file_id", "_hash"], "left_semi")
     g = df.groupBy("file_id", *content).agg(F.min("src_row").alias("first_src_row"), F.count(F.lit(1)).alias("copies"))
     return g.where(F.col("copies") > 1).select("file_id", "first_src_row", "copies")
 

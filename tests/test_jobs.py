@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from recinto.operators.conform import BIBLIOTECAS_HEADER
 from recinto.operators.constraints import ConstraintViolation, count_violations
 from recinto.operators.sequence import with_sequence_id
 from recinto.plans import cinemas, entities, files, history, indicators, publish, quality, venues
@@ -400,3 +401,17 @@ def _shuffle_keys(df):
 def test_snapshots_are_compared_without_shuffling_texts(spark):
     keys = _shuffle_keys(history.snapshot_diff(spark, tables("sf0.01")))
     assert any("h1#" in line and "h2#" in line for line in keys) and not [line for line in keys if "content#" in line]
+
+
+def test_records_are_counted_by_hash_before_their_texts_are_grouped(spark):
+    keys = _shuffle_keys(quality.duplicate_records(spark, tables("sf0.01")))
+    assert any("_hash#" in line and "nombre#" not in line for line in keys)
+
+
+def test_repeated_records_are_told_apart_by_nulls_and_text(spark, scratch):
+    columns = ["file_id", "src_row", *BIBLIOTECAS_HEADER]
+    record = lambda file_id, row, web: (file_id, row, *["x"] * (len(BIBLIOTECAS_HEADER) - 1), web)
+    rows = [record(1, 1, None), record(1, 2, ""), record(1, 3, None), record(1, 4, "a"), record(2, 1, "a"), record(2, 5, ""), record(2, 3, ""), record(2, 4, "")]
+    schema = "file_id long, src_row long, " + ", ".join(f"{c} string" for c in columns[2:])
+    write_tables(spark, scratch, {"bibliotecas_rows": spark.createDataFrame(rows, schema)})
+    assert sorted(tuple(r) for r in quality.duplicate_records(spark, scratch).collect()) == [(1, 1, 2), (2, 3, 3)]
