@@ -208,11 +208,13 @@ def _near_links(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     leaders to come: they may be similar to one that the first leader is not
     similar to. There are four times as many leaders each round, so a band of n
     members takes log n rounds at most, and one of near copies a single one.
+    At the end, two members that never led may still be similar although they were
+    linked to different leaders. They are compared if no links connect them yet.
     """
     banded = cuts.select("hash", F.explode("bands").alias("value"))
     several = banded.groupBy("value").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high")
     members = banded.join(several, "value").select("value", "hash").distinct()
-    members = stage(members.withColumn("open", F.lit(True)), "passages-members")
+    members = everyone = stage(members.withColumn("open", F.lit(True)), "passages-members")
     asked = members.select("hash").distinct()
     at = F.struct("doc_key", "start", "length")
     places = cuts.where(F.size("bands") > 0).join(asked, "hash", "left_semi").groupBy("hash").agg(F.min(at).alias("at"))
@@ -227,23 +229,41 @@ def _near_links(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     )
     others = words.select(F.col("hash").alias("other"), F.col("words").alias("other_words"))
     by_band = Window.partitionBy("value").orderBy("hash")
-    links, leading = [], 1
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        near = pairs.distinct().join(words, "hash").join(others, "other").where(_similar("words", "other_words"))
+        return stage(near.select("hash", "other"), "passages-links")
+
+    links, led_before, leading = [], [], 1
     while True:
         leaders = members.where("open").withColumn("n", F.row_number().over(by_band)).where(F.col("n") <= leading)
         leaders = stage(leaders.select("value", F.col("hash").alias("other")), "passages-leaders")
         if leaders.isEmpty():
             break
-        pairs = members.join(leaders, "value").where("hash != other").select("hash", "other").distinct()
-        near = pairs.join(words, "hash").join(others, "other").where(_similar("words", "other_words"))
-        links.append(stage(near.select("hash", "other"), "passages-links"))
+        links.append(similar(members.join(leaders, "value").where("hash != other").select("hash", "other")))
         linked = members.join(leaders, "value").join(links[-1], ["hash", "other"], "left_semi")
         linked = linked.select("value", "hash").distinct().withColumn("linked", F.lit(True))
         led = leaders.withColumnRenamed("other", "hash")
+        led_before.append(led)
         left = members.join(led, ["value", "hash"], "left_anti").join(linked, ["value", "hash"], "left")
         left = stage(left.select("value", "hash", (F.col("open") & F.col("linked").isNull()).alias("open")), "passages-members")
         members = left.join(left.where("open").select("value").distinct(), "value", "left_semi")
         leading *= 4
-    return reduce(DataFrame.union, links) if links else members.select("hash", F.col("hash").alias("other"))
+    if not links:
+        return members.select("hash", F.col("hash").alias("other"))
+    groups = _near_groups(reduce(DataFrame.union, links))
+    followers = everyone.select("value", "hash").join(reduce(DataFrame.union, led_before), ["value", "hash"], "left_anti").join(groups, "hash")
+    parted = followers.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    followers = stage(followers.join(parted, "value", "left_semi"), "passages-followers")
+    rest = followers.select("value", F.col("hash").alias("other"), F.col("group").alias("other_group"))
+    links.append(similar(followers.join(rest, "value").where("group < other_group").select("hash", "other")))
+    return reduce(DataFrame.union, links)
+
+
+def _near_groups(links: DataFrame) -> DataFrame:
+    """(hash, group) of all paragraphs that ``links`` (hash, other) connect."""
+    edges = links.select(F.col("hash").alias("node"), F.col("other").alias("key")).union(links.select("other", "other"))
+    return connected_components(edges).select(F.col("node").alias("hash"), F.col("label").alias("group"))
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
@@ -259,9 +279,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     texts have no passages.
     """
     cuts = stage(_paragraph_table(docs), "passages-paragraphs")
-    links = _near_links(docs, cuts)
-    edges = links.select(F.col("hash").alias("node"), F.col("other").alias("key")).union(links.select("other", "other"))
-    groups = connected_components(edges).select(F.col("node").alias("hash"), F.col("label").alias("group"))
+    groups = _near_groups(_near_links(docs, cuts))
     doc = F.struct("doc_id", "doc_key")
     spread = cuts.groupBy("hash").agg(F.min(doc).alias("first"), F.max(doc).alias("last"))
     near = spread.join(groups, "hash").groupBy("group").agg(F.min("first").alias("g_first"), F.max("last").alias("g_last"))
