@@ -2,10 +2,12 @@
 
 Texts are cut into small paragraphs where sentences and lines end, so a passage
 copied into the middle of another text still gives the same paragraphs. Equal
-ones meet under one hash. Near-equal ones are found by MinHash: the smallest
-hashes of a paragraph's five-word shingles form a few bands, and among the
-paragraphs that collide in a band the exact Jaccard similarity of their
-shingles decides. Connected components of equal and
+ones meet under one hash. Near-equal ones share most of their five-word shingles,
+so in any order of all shingles they also share one of their first few. Paragraphs
+meet there twice: first in the order of the hashes, then, if they met any other, with
+their rarest shingles first. Variants of a sentence that differ too much each
+have rare shingles of their own, so they aren't compared. For the others the exact
+Jaccard similarity of their shingles decides. Connected components of equal and
 near-equal paragraphs are the groups; the earliest member of a group stays.
 
 Long stretches without a stop are also cut into pieces of a few words, at places
@@ -32,9 +34,10 @@ from recinto.operators.components import connected_components
 from recinto.session import stage
 
 SHINGLE_WORDS = 5
+#: Two sets of shingles are this similar if four ninths of their sizes' sum, or more, are in both. So in any order of
+#: the shingles, a set of n has one of its first n // 5 + 1 in common with every similar set, and one of its first
+#: n // 9 + 1 with every similar set that isn't smaller.
 SIMILARITY = 0.8
-#: Four values in each of six bands: of pairs at similarity 0.8, 95 in 100 collide; at 0.3, 5 in 100.
-BANDS, BAND_ROWS = 6, 4
 #: The shortest paragraph that stays within ``SIMILARITY`` when a word is added at one end. Shorter ones have
 #: similar ones only if they repeat up to three words over and over; all others are compared for equality only.
 NEAR_WORDS = 8
@@ -52,9 +55,19 @@ PORTION_CHARS = 200_000
 
 #: Odd, so its powers have inverses modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
-#: Odd factors that give each value of the bands an order of its own.
-ORDERS = np.random.default_rng(11).integers(1 << 62, 1 << 63, (BANDS, BAND_ROWS, 1), np.uint64) | np.uint64(1)
-NONE = np.uint64((1 << 64) - 1)
+#: An odd factor that gives words an order for cuts.
+ORDER = np.random.default_rng(11).integers(1 << 62, 1 << 63, dtype=np.uint64) | np.uint64(1)
+
+
+def _stage(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once and read back. The disk that its shuffles took is free at once, not when Spark next collects garbage."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, "false")
+    conf.set(setting, "true")
+    try:
+        return stage(df, label)
+    finally:
+        conf.set(setting, before)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -73,7 +86,7 @@ def _inner_stops(hashes: np.ndarray, ends: np.ndarray, sentence_ends: np.ndarray
     lengths = np.diff(stops, prepend=0)
     if lengths.max() <= LONG_WORDS:
         return ends
-    scores = (hashes * np.uint64(BASE) + np.roll(hashes, -1)) * ORDERS[0, 0]
+    scores = (hashes * np.uint64(BASE) + np.roll(hashes, -1)) * ORDER
     scores = np.concatenate(([np.uint64(0)], np.where(ends, np.uint64(0), scores | np.uint64(1))))
     windows = np.lib.stride_tricks.sliding_window_view(scores, CUT_WORDS)
     chosen = np.zeros(len(scores), bool)
@@ -81,12 +94,37 @@ def _inner_stops(hashes: np.ndarray, ends: np.ndarray, sentence_ends: np.ndarray
     return ends | (chosen[1:] & np.repeat(lengths > LONG_WORDS, lengths))
 
 
+def _first_shingles(hashes: np.ndarray, lengths: np.ndarray, compared: np.ndarray) -> np.ndarray:
+    """For every paragraph the bytes of its smallest shingle hashes, one of which every similar paragraph has as well.
+
+    ``lengths`` are those of the paragraphs, in words; those not ``compared`` get none.
+    """
+    at = np.flatnonzero(np.repeat(compared, lengths) & (np.repeat(np.cumsum(lengths), lengths) >= np.arange(len(hashes)) + SHINGLE_WORDS))
+    shingles = np.zeros(len(at), np.uint64)
+    for k, factor in enumerate(_powers(BASE, SHINGLE_WORDS)[:SHINGLE_WORDS]):
+        shingles += hashes[at + k] * factor
+    owners = np.repeat(np.arange(len(lengths)), lengths)[at]
+    order = np.lexsort((shingles, owners))
+    shingles = shingles[order]  # the owners were in order before
+    new = np.ones(len(at), bool)
+    new[1:] = (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1])
+    shingles, owners = shingles[new], owners[new]
+    sizes = np.bincount(owners, minlength=len(lengths))
+    first = np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners] <= sizes[owners] // 5
+    stops = 8 * np.cumsum(np.bincount(owners[first], minlength=len(lengths)))
+    data = shingles[first].tobytes()
+    bands = np.empty(len(lengths), object)
+    bands[:] = [data[a:b] for a, b in zip([0, *stops.tolist()], stops.tolist())]
+    return bands
+
+
 def paragraphs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(text, start, length, hash, bands, n_pieces) of the paragraphs of several texts and then of their pieces, in words.
 
     ``text`` is a position in ``texts``. A paragraph ends with a sentence, with a line, or after one word in 64,
     chosen by its hash. Only those that hold several pieces have ``n_pieces``
-    above 0; their pieces follow in order, without bands. What a text gives doesn't depend on the others.
+    above 0; their pieces follow in order, without bands. ``bands`` holds the bytes of the hashes under which
+    similar paragraphs meet. What a text gives doesn't depend on the others.
     """
     words, breaks, firsts = [], [], []
     for text in texts:
@@ -97,7 +135,7 @@ def paragraphs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     n = len(words)
     if n == 0:
         empty = np.zeros(0, np.int64)
-        return empty, empty, empty, empty, empty.reshape(0, BANDS), empty
+        return empty, empty, empty, empty, empty.astype(object), empty
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, n)
     sentence_ends = np.fromiter((w[-1] in SENTENCE_ENDS for w in words), bool, n)
     sentence_ends[[b - 1 for b in breaks if b]] = True
@@ -115,28 +153,14 @@ def paragraphs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     all_stops = np.concatenate((stops, piece_stops[several]))
     whole = (sums[all_stops] - sums[all_starts]) * _powers(pow(BASE, -1, 1 << 64), n)[all_starts]
 
-    bands = np.full((len(starts), BANDS), NONE)
     n_pieces = np.concatenate((n_pieces, np.zeros(int(several.sum()), np.int64)))
-    if n >= SHINGLE_WORDS:
-        shingles = np.zeros(n - SHINGLE_WORDS + 1, np.uint64)
-        for k, factor in enumerate(_powers(BASE, SHINGLE_WORDS)[:SHINGLE_WORDS]):
-            shingles += hashes[k : n - SHINGLE_WORDS + 1 + k] * factor
-        crossing = np.repeat(stops, lengths)[: len(shingles)] < np.arange(len(shingles)) + SHINGLE_WORDS
-        full = starts < len(shingles)
-        mix, blocked = _powers(BASE, BAND_ROWS + 1), np.where(crossing, NONE, np.uint64(0))
-        for band, orders in enumerate(ORDERS):
-            ranks = shingles * orders
-            ranks ^= ranks >> np.uint64(31)
-            ranks |= blocked
-            least = np.minimum.reduceat(ranks, starts[full], axis=1)
-            # The band's number is part of the value, so values of different bands don't meet.
-            bands[full, band] = mix[1:-1] @ least + np.uint64(band) * mix[-1]
     again, inside = np.zeros(n, bool), np.arange(n) - np.repeat(starts, lengths)
     for k in (1, 2, 3):
         again[k:] |= (hashes[k:] == hashes[:-k]) & (inside[k:] >= k)
-    bands[(lengths < NEAR_WORDS) & ~(np.logical_or.reduceat(again, starts) & (lengths >= SHINGLE_WORDS))] = NONE
+    compared = (lengths >= NEAR_WORDS) | (np.logical_or.reduceat(again, starts) & (lengths >= SHINGLE_WORDS))
+    bands = _first_shingles(hashes, lengths, compared)
     owner = np.searchsorted(firsts, all_starts, side="right") - 1
-    return owner, all_starts - np.array(firsts)[owner], all_stops - all_starts, whole.view(np.int64), bands.view(np.int64), n_pieces
+    return owner, all_starts - np.array(firsts)[owner], all_stops - all_starts, whole.view(np.int64), bands, n_pieces
 
 
 def _portions(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
@@ -166,9 +190,8 @@ def _paragraph_table(docs: DataFrame) -> DataFrame:
                 owners, starts, lengths, hashes, bands, n_pieces = paragraphs(texts)
                 if not len(starts):
                     continue
-                long = bands[:, 0] != NONE.view(np.int64)
                 n_bands = np.zeros(len(starts), np.int64)
-                n_bands[: len(bands)][long] = BANDS
+                n_bands[: len(bands)] = [len(b) // 8 for b in bands]
                 ends, piece_ends = (np.concatenate(([0], np.cumsum(n))).astype(np.int32) for n in (n_bands, n_pieces))
                 where = pa.array(first + owners)
                 yield pa.RecordBatch.from_arrays(
@@ -178,7 +201,7 @@ def _paragraph_table(docs: DataFrame) -> DataFrame:
                         pa.array(starts.astype(np.int32)),
                         pa.array(lengths.astype(np.int32)),
                         pa.array(hashes),
-                        pa.ListArray.from_arrays(ends, bands[long].ravel()),
+                        pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(bands), np.int64)),
                         pa.ListArray.from_arrays(piece_ends, starts[len(bands) :].astype(np.int32), mask=pa.array(np.arange(len(starts)) >= len(bands))),
                     ],
                     ["doc_id", "doc_key", "start", "length", "hash", "bands", "pieces"],
@@ -200,63 +223,93 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([jaccard(list(x), list(y)) >= SIMILARITY for x, y in zip(a, b)], dtype=bool)
 
 
-def _near_links(docs: DataFrame, cuts: DataFrame) -> DataFrame:
-    """(hash, other): links that connect all similar paragraphs which collide in a band.
-
-    In every band, leaders are compared with all other members. Members similar
-    to a leader lead no more, as they are linked already, but stay for the
-    leaders to come: they may be similar to one that the first leader is not
-    similar to. There are four times as many leaders each round, so a band of n
-    members takes log n rounds at most, and one of near copies a single one.
-    At the end, two members that never led may still be similar although they were
-    linked to different leaders. They are compared if no links connect them yet.
-    """
+def _met_words(docs: DataFrame, cuts: DataFrame) -> DataFrame:
+    """(hash, words) of the paragraphs that have a value of ``bands`` in common with a different one."""
     banded = cuts.select("hash", F.explode("bands").alias("value"))
     several = banded.groupBy("value").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high")
-    members = banded.join(several, "value").select("value", "hash").distinct()
-    members = everyone = stage(members.withColumn("open", F.lit(True)), "passages-members")
-    asked = members.select("hash").distinct()
+    asked = banded.join(_stage(several.select("value"), "passages-values"), "value", "left_semi").select("hash").distinct()
     at = F.struct("doc_key", "start", "length")
-    places = cuts.where(F.size("bands") > 0).join(asked, "hash", "left_semi").groupBy("hash").agg(F.min(at).alias("at"))
+    places = cuts.where(F.size("bands") > 0).join(_stage(asked, "passages-met"), "hash", "left_semi").groupBy("hash").agg(F.min(at).alias("at"))
     wanted = places.groupBy(F.col("at.doc_key").alias("doc_key")).agg(F.collect_list(F.struct("hash", "at")).alias("wanted"))
     texts = docs.select(F.xxhash64("doc_id", "text").alias("doc_key"), "text").join(wanted, "doc_key")
-    words = stage(
+    return _stage(
         texts.select(words_of(F.col("text")).alias("all"), "wanted")
         .select("all", F.explode("wanted").alias("w"))
         .select("w.hash", F.slice("all", F.col("w.at.start") + 1, F.col("w.at.length")).alias("words"))
         .dropDuplicates(["hash"]),
         "passages-words",
     )
+
+
+def _rare_shingles(words: DataFrame) -> DataFrame:
+    """(value, hash, size, place) of the rarest shingles of each paragraph: similar ones have one of them in common.
+
+    ``size`` counts a paragraph's shingles, ``place`` tells how many of them are rarer.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (SHINGLE_WORDS - 1), F.lit(1)))
+    shingles = F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, SHINGLE_WORDS))))
+    every = words.select("hash", shingles.alias("shingles")).select("hash", F.size("shingles").alias("size"), F.explode("shingles").alias("value"))
+    every = _stage(every, "passages-shingles")
+    common = every.join(every.groupBy("value").agg(F.count("*").alias("n")).where("n > 1"), "value")
+    own = Window.partitionBy("hash")
+    rarer = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "value")) - 1
+    return common.withColumn("place", rarer).where("place <= size div 5").select("value", "hash", "size", "place")
+
+
+def _near_links(docs: DataFrame, cuts: DataFrame) -> DataFrame:
+    """(hash, other): links that connect all similar paragraphs.
+
+    The paragraphs that share a rare shingle are its members. Leaders are compared
+    with all other members. Members similar
+    to a leader lead no more, as they are linked already, but stay for the
+    leaders to come: they may be similar to one that the first leader is not
+    similar to. There are four times as many leaders each round, so a shingle of n
+    members takes log n rounds at most, and one of near copies a single one.
+    At the end, two members that never led may still be similar although they were
+    linked to different leaders. They are compared if no links connect them yet.
+
+    Of two similar paragraphs, the one with fewer shingles has a common one among its
+    very rarest. Only members that have the shingle there lead, and pairs
+    that have too few shingles left from it on are not compared.
+    """
+    words = _met_words(docs, cuts)
     others = words.select(F.col("hash").alias("other"), F.col("words").alias("other_words"))
-    by_band = Window.partitionBy("value").orderBy("hash")
+    members = everyone = _stage(_rare_shingles(words).withColumn("open", F.expr("place <= size div 9")), "passages-members")
+    by_shingle = Window.partitionBy("value").orderBy("hash")
+    enough = F.expr("9 * least(size - place, other_size - other_place) >= 4 * (size + other_size)")
+    as_other = [F.col(name).alias(f"other_{name}") for name in ("size", "place")]
 
     def similar(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.where(enough).select(F.least("hash", "other").alias("hash"), F.greatest("hash", "other").alias("other"))
         near = pairs.distinct().join(words, "hash").join(others, "other").where(_similar("words", "other_words"))
-        return stage(near.select("hash", "other"), "passages-links")
+        return _stage(near.select("hash", "other"), "passages-links")
 
     links, led_before, leading = [], [], 1
     while True:
-        leaders = members.where("open").withColumn("n", F.row_number().over(by_band)).where(F.col("n") <= leading)
-        leaders = stage(leaders.select("value", F.col("hash").alias("other")), "passages-leaders")
+        leaders = members.where("open").withColumn("n", F.row_number().over(by_shingle)).where(F.col("n") <= leading)
+        leaders = _stage(leaders.select("value", F.col("hash").alias("other"), *as_other), "passages-leaders")
         if leaders.isEmpty():
             break
-        links.append(similar(members.join(leaders, "value").where("hash != other").select("hash", "other")))
-        linked = members.join(leaders, "value").join(links[-1], ["hash", "other"], "left_semi")
+        links.append(similar(members.join(leaders, "value").where("hash != other")))
+        both = links[-1].union(links[-1].select("other", "hash"))
+        linked = members.join(leaders, "value").join(both, ["hash", "other"], "left_semi")
         linked = linked.select("value", "hash").distinct().withColumn("linked", F.lit(True))
-        led = leaders.withColumnRenamed("other", "hash")
+        led = leaders.select("value", F.col("other").alias("hash"))
         led_before.append(led)
         left = members.join(led, ["value", "hash"], "left_anti").join(linked, ["value", "hash"], "left")
-        left = stage(left.select("value", "hash", (F.col("open") & F.col("linked").isNull()).alias("open")), "passages-members")
+        left = left.withColumn("open", F.col("open") & F.col("linked").isNull()).drop("linked")
+        left = _stage(left, "passages-members")
         members = left.join(left.where("open").select("value").distinct(), "value", "left_semi")
         leading *= 4
     if not links:
         return members.select("hash", F.col("hash").alias("other"))
     groups = _near_groups(reduce(DataFrame.union, links))
-    followers = everyone.select("value", "hash").join(reduce(DataFrame.union, led_before), ["value", "hash"], "left_anti").join(groups, "hash")
-    parted = followers.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    followers = stage(followers.join(parted, "value", "left_semi"), "passages-followers")
-    rest = followers.select("value", F.col("hash").alias("other"), F.col("group").alias("other_group"))
-    links.append(similar(followers.join(rest, "value").where("group < other_group").select("hash", "other")))
+    followers = everyone.join(reduce(DataFrame.union, led_before), ["value", "hash"], "left_anti").join(groups, "hash", "left")
+    followers = followers.withColumn("group", F.coalesce("group", "hash"))
+    parted = followers.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("open").alias("any"))
+    followers = _stage(followers.join(parted.where("any and low < high"), "value", "left_semi"), "passages-followers")
+    rest = followers.select("value", F.col("hash").alias("other"), F.col("group").alias("other_group"), *as_other)
+    links.append(similar(followers.where("open").join(rest, "value").where("group != other_group")))
     return reduce(DataFrame.union, links)
 
 
@@ -278,7 +331,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     text are one document; rows without a doc_id come first. NULL and blank
     texts have no passages.
     """
-    cuts = stage(_paragraph_table(docs), "passages-paragraphs")
+    cuts = _stage(_paragraph_table(docs), "passages-paragraphs")
     groups = _near_groups(_near_links(docs, cuts))
     doc = F.struct("doc_id", "doc_key")
     spread = cuts.groupBy("hash").agg(F.min(doc).alias("first"), F.max(doc).alias("last"))
@@ -290,6 +343,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         .where("first != last")
         .select("hash", "first")
     )
+    shared = _stage(shared, "passages-shared")
     stop = F.col("start") + F.col("length")
     pieces = F.transform("pieces", lambda at, i: F.struct(at.alias("start"), (F.coalesce(F.get("pieces", i + 1), stop) - at).alias("length")))
     parts = F.when(F.size("pieces") > 0, pieces).otherwise(F.array(F.struct("start", "length")))
