@@ -3,10 +3,10 @@
 Texts are cut into small paragraphs where sentences and lines end, so a passage
 copied into the middle of another text still gives the same paragraphs. Equal
 ones meet under one hash. Near-equal ones share most of their five-word shingles,
-so in any order of all shingles they also share one of their first few. Paragraphs
-meet there twice: first in the order of the hashes, then, if they met any other, with
-their rarest shingles first. Variants of a sentence that differ too much each
-have rare shingles of their own, so they aren't compared. For the others the exact
+so in any order of all shingles they also share some of their first few. Paragraphs
+meet there twice: first in the order of the hashes, then, if enough of those shingles
+occur in others too, with their rarest shingles first. Variants of a sentence that differ
+too much each have rare shingles of their own, so they aren't compared. For the others the exact
 Jaccard similarity of their shingles decides. Connected components of equal and
 near-equal paragraphs are the groups; the earliest member of a group stays.
 
@@ -36,8 +36,11 @@ from recinto.session import stage
 SHINGLE_WORDS = 5
 #: Two sets of shingles are this similar if four ninths of their sizes' sum, or more, are in both. So in any order of
 #: the shingles, a set of n has one of its first n // 5 + 1 in common with every similar set, and one of its first
-#: n // 9 + 1 with every similar set that isn't smaller.
+#: n // 9 + 1 with every similar set that isn't smaller. Of its first n // 5 + k it has k in common, or all but n // 5
+#: if it has fewer.
 SIMILARITY = 0.8
+#: That k for the first meeting, 8 at most. More would spare more paragraphs the second one, but give each more values to meet under.
+MET_SHINGLES = 4
 #: The shortest paragraph that stays within ``SIMILARITY`` when a word is added at one end. Shorter ones have
 #: similar ones only if they repeat up to three words over and over; all others are compared for equality only.
 NEAR_WORDS = 8
@@ -95,7 +98,7 @@ def _inner_stops(hashes: np.ndarray, ends: np.ndarray, sentence_ends: np.ndarray
 
 
 def _first_shingles(hashes: np.ndarray, lengths: np.ndarray, compared: np.ndarray) -> np.ndarray:
-    """For every paragraph the bytes of its smallest shingle hashes, one of which every similar paragraph has as well.
+    """For every paragraph the bytes of its smallest shingle hashes; similar ones have ``MET_SHINGLES`` of them in common.
 
     ``lengths`` are those of the paragraphs, in words; those not ``compared`` get none.
     """
@@ -110,7 +113,7 @@ def _first_shingles(hashes: np.ndarray, lengths: np.ndarray, compared: np.ndarra
     new[1:] = (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1])
     shingles, owners = shingles[new], owners[new]
     sizes = np.bincount(owners, minlength=len(lengths))
-    first = np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners] <= sizes[owners] // 5
+    first = np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners] < sizes[owners] // 5 + MET_SHINGLES
     stops = 8 * np.cumsum(np.bincount(owners[first], minlength=len(lengths)))
     data = shingles[first].tobytes()
     bands = np.empty(len(lengths), object)
@@ -224,12 +227,15 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _met_words(docs: DataFrame, cuts: DataFrame) -> DataFrame:
-    """(hash, words) of the paragraphs that have a value of ``bands`` in common with a different one."""
+    """(hash, words) of the paragraphs that have as many values of ``bands`` in common with different ones as similar ones have."""
     banded = cuts.select("hash", F.explode("bands").alias("value"))
     several = banded.groupBy("value").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high")
-    asked = banded.join(_stage(several.select("value"), "passages-values"), "value", "left_semi").select("hash").distinct()
-    at = F.struct("doc_key", "start", "length")
-    places = cuts.where(F.size("bands") > 0).join(_stage(asked, "passages-met"), "hash", "left_semi").groupBy("hash").agg(F.min(at).alias("at"))
+    common = banded.join(_stage(several.select("value"), "passages-values"), "value", "left_semi")
+    common = _stage(common.groupBy("hash").agg(F.count_distinct("value").alias("n_common")), "passages-met")
+    # All values stand in ``bands`` if there are few; a fifth of them may differ then.
+    needed = F.least(F.lit(MET_SHINGLES), F.expr("size(bands) - size(bands) div 5")).alias("needed")
+    banded = cuts.where(F.size("bands") > 0).select("hash", F.struct("doc_key", "start", "length").alias("at"), needed)
+    places = banded.join(common, "hash").where("n_common >= needed").groupBy("hash").agg(F.min("at").alias("at"))
     wanted = places.groupBy(F.col("at.doc_key").alias("doc_key")).agg(F.collect_list(F.struct("hash", "at")).alias("wanted"))
     texts = docs.select(F.xxhash64("doc_id", "text").alias("doc_key"), "text").join(wanted, "doc_key")
     return _stage(
@@ -334,16 +340,12 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     cuts = _stage(_paragraph_table(docs), "passages-paragraphs")
     groups = _near_groups(_near_links(docs, cuts))
     doc = F.struct("doc_id", "doc_key")
-    spread = cuts.groupBy("hash").agg(F.min(doc).alias("first"), F.max(doc).alias("last"))
-    near = spread.join(groups, "hash").groupBy("group").agg(F.min("first").alias("g_first"), F.max("last").alias("g_last"))
-    near = groups.join(near, "group").select("hash", "g_first", "g_last")
-    shared = (
-        spread.join(near, "hash", "left")
-        .select("hash", F.coalesce("g_first", "first").alias("first"), F.coalesce("g_last", "last").alias("last"))
-        .where("first != last")
-        .select("hash", "first")
-    )
-    shared = _stage(shared, "passages-shared")
+    spread = cuts.groupBy("hash").agg(F.min(doc).alias("first"), F.max(doc).alias("last")).join(groups, "hash", "left")
+    spread = _stage(spread.where("group IS NOT NULL OR first != last"), "passages-spread")
+    grouped = spread.where("group IS NOT NULL")
+    near = grouped.groupBy("group").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first != last")
+    near = grouped.select("hash", "group").join(near, "group").select("hash", "first")
+    shared = _stage(spread.where("group IS NULL").select("hash", "first").union(near), "passages-shared")
     stop = F.col("start") + F.col("length")
     pieces = F.transform("pieces", lambda at, i: F.struct(at.alias("start"), (F.coalesce(F.get("pieces", i + 1), stop) - at).alias("length")))
     parts = F.when(F.size("pieces") > 0, pieces).otherwise(F.array(F.struct("start", "length")))
@@ -351,9 +353,11 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         cuts.select("doc_id", "doc_key", "start", "length", "hash", "pieces")
         .join(shared, "hash")
         .select("doc_id", "doc_key", "first", (F.col("pieces").isNull() | (F.size("pieces") > 0)).alias("piece"), F.explode(parts).alias("part"))
-        .groupBy("doc_key", "doc_id", "part")
-        .agg(F.min("first").alias("first"), F.max("piece").alias("piece"))
         .select("doc_id", "doc_key", "first", "piece", "part.start", "part.length")
+        # One shuffle and one sort serve the grouping and the windows over a document.
+        .repartition("doc_key")
+        .groupBy("doc_key", "doc_id", "start", "length")
+        .agg(F.min("first").alias("first"), F.max("piece").alias("piece"))
     )
     by_doc = Window.partitionBy("doc_key", "doc_id").orderBy("start")
     follows = F.coalesce(F.lag(F.col("start") + F.col("length")).over(by_doc) == F.col("start"), F.lit(False))
